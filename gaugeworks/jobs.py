@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import diagnostics, loading, series
+from gaugeworks.operators import diagnostics, loading, series, stored
 from gaugeworks.plans import collect
 from gaugeworks.sources import tables
 
@@ -159,3 +159,68 @@ def downcast_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.downcast_measures(batch).select(
         "poll_id", "station_id", "level_row_no", "rain_row_no", "level_m", "rain_mm"
     )
+
+
+# -- stored readings ----------------------------------------------------------
+
+
+def dedupe_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stored key, values kept when its rows agree."""
+    return stored.dedupe_stored_readings(tables.read_stored_readings(spark, tables_dir))
+
+
+def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most recent stored reading of each station name."""
+    return stored.latest_reading_per_station(tables.read_stored_readings(spark, tables_dir))
+
+
+def station_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored times, times with rain and rows per station and day."""
+    return stored.station_daily_coverage(tables.read_stored_readings(spark, tables_dir))
+
+
+def daily_rain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain per station and day over agreed readings."""
+    return stored.daily_rain_totals(tables.read_stored_readings(spark, tables_dir))
+
+
+def daily_level_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest, highest, first and last level per station and day."""
+    return stored.daily_level_range(tables.read_stored_readings(spark, tables_dir))
+
+
+def hourly_level_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean level per station and clock hour."""
+    return stored.hourly_level_means(tables.read_stored_readings(spark, tables_dir))
+
+
+def station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches with no stored reading for over twice the sampling interval."""
+    return stored.station_gaps(tables.read_stored_readings(spark, tables_dir), tables.read_stations(spark, tables_dir))
+
+
+def level_exceedance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5/50/95 percent levels per station."""
+    return stored.level_exceedance_quantiles(tables.read_stored_readings(spark, tables_dir))
+
+
+def rain_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storm events per station separated by dry spells over an hour."""
+    return stored.rain_events(tables.read_stored_readings(spark, tables_dir))
+
+
+def stored_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, repeats, conflicts and missing rain per stored name."""
+    return stored.stored_quality_report(tables.read_stored_readings(spark, tables_dir))
+
+
+def stored_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys whose rows disagree, with the level spread."""
+    return stored.stored_key_conflicts(tables.read_stored_readings(spark, tables_dir))
+
+
+def orphan_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored names missing from the catalog, with a likely match."""
+    return stored.orphan_stored_names(
+        tables.read_stored_readings(spark, tables_dir), tables.read_stations(spark, tables_dir)
+    )
