@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import diagnostics, loading, series, stored
-from gaugeworks.plans import collect
-from gaugeworks.sources import tables
+from gaugeworks.operators import diagnostics, landing, loading, series, stored
+from gaugeworks.plans import collect, load, planning, report
+from gaugeworks.sources import html_tables, tables
 
 
 def collect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,3 +224,125 @@ def orphan_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.orphan_stored_names(
         tables.read_stored_readings(spark, tables_dir), tables.read_stations(spark, tables_dir)
     )
+
+
+# -- exports landed as pages ----------------------------------------------------
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_export_pages(spark, tables_dir)
+
+
+def usable_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages with status 200 and a non-empty body."""
+    return collect.usable_responses(_pages(spark, tables_dir))
+
+
+def require_both_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable pages of units whose level and rain pages are both usable."""
+    return collect.require_both_metrics(_pages(spark, tables_dir))
+
+
+def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data rows of each usable page's first visible table."""
+    pages = _pages(spark, tables_dir)
+    return html_tables.html_table_rows(pages.filter(html_tables.usable(F.col("status"), F.col("body"))))
+
+
+def bind_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of three-wide tables with code, time and value named."""
+    return collect.bind_columns(_pages(spark, tables_dir))
+
+
+def validate_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages that cannot be trusted, with the first problem found."""
+    return landing.validate_landed_pages(
+        _pages(spark, tables_dir), tables.read_poll_runs(spark, tables_dir), tables.read_stations(spark, tables_dir)
+    )
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, reason and readings of every expected unit of every HTML poll."""
+    pages = _pages(spark, tables_dir)
+    stations = tables.read_stations(spark, tables_dir)
+    collected = collect.collect_pages(pages, stations)
+    return report.run_report(
+        tables.read_poll_runs(spark, tables_dir), stations, pages, collected.readings, collected.failures
+    )
+
+
+def poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per HTML poll: expected units, collected, failed by reason, readings."""
+    return report.poll_summary(tables.read_poll_runs(spark, tables_dir), run_report(spark, tables_dir))
+
+
+# -- planning ---------------------------------------------------------------------
+
+# Example export address; deployments pass their own template.
+EXAMPLE_URL_TEMPLATE = (
+    "https://exports.example.org/exportar?id={station_id}&data1={date_from}&data2={date_to}&tipo={metric_code}"
+)
+
+
+def station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active stations to collect, validated, with their exact names."""
+    return planning.station_catalog(tables.read_stations(spark, tables_dir))
+
+
+def lookback_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's requested date range (one day back by default)."""
+    return planning.lookback_window(tables.read_poll_runs(spark, tables_dir))
+
+
+def request_plan(spark: SparkSession, tables_dir: str, url_template: str = EXAMPLE_URL_TEMPLATE) -> DataFrame:
+    """One export request per run, polled station and metric."""
+    return planning.request_plan(
+        tables.read_poll_runs(spark, tables_dir), tables.read_stations(spark, tables_dir), url_template
+    )
+
+
+def stale_run_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose run date lags the day they started."""
+    return planning.stale_run_windows(tables.read_poll_runs(spark, tables_dir))
+
+
+# -- loading ------------------------------------------------------------------------
+
+
+def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of both landing channels, every repeat kept."""
+    return loading.union_batches(collect_readings(spark, tables_dir), collect_readings_from_rows(spark, tables_dir))
+
+
+def store_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page readings the insert-only load adds to the readings table."""
+    return loading.insert_if_absent(collect_readings(spark, tables_dir), tables.read_stored_readings(spark, tables_dir))
+
+
+def load_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of both channels the insert-only load adds, earliest poll winning."""
+    return loading.insert_if_absent(union_batches(spark, tables_dir), tables.read_stored_readings(spark, tables_dir))
+
+
+def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit of both channels: offered, added and skipped readings."""
+    return load.load_summary(union_batches(spark, tables_dir), tables.read_stored_readings(spark, tables_dir))
+
+
+def late_rain_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys without rain that a later poll delivered rain for."""
+    return load.late_rain_gaps(union_batches(spark, tables_dir), tables.read_stored_readings(spark, tables_dir))
+
+
+def revised_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose deliveries disagree, with the kept values."""
+    return load.revised_readings(union_batches(spark, tables_dir))
+
+
+def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active stations that delivered nothing, with their last stored time."""
+    return load.silent_stations(
+        tables.read_stations(spark, tables_dir),
+        union_batches(spark, tables_dir),
+        tables.read_stored_readings(spark, tables_dir),
+    )

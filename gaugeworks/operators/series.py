@@ -127,16 +127,23 @@ def missing_metric_units(rows: DataFrame) -> DataFrame:
 
 
 def first_reason(*failures: DataFrame, order: list[str]) -> DataFrame:
-    """Combine failure candidates into one row per unit with the first reason."""
-    ranks = F.create_map(*[x for i, r in enumerate(order) for x in (F.lit(r), F.lit(i))])
-    combined = failures[0]
-    for more in failures[1:]:
-        combined = combined.unionByName(more)
-    return (
-        combined.groupBy(*UNIT)
-        .agg(F.min(F.struct(ranks[F.col("reason")].alias("rank"), F.col("reason"))).alias("first"))
-        .select(*UNIT, F.col("first.reason").alias("reason"))
-    )
+    """Combine failure candidates into one row per unit with the first reason.
+
+    Each candidate set has at most one row per unit.  They are combined
+    with full outer joins on the unit rather than a union: the inputs are
+    already partitioned by unit, and a join keeps that partitioning valid
+    for the quarantine anti-join that follows.
+    """
+    rank = {r: i for i, r in enumerate(order)}
+    combined = None
+    for i, f in enumerate(failures):
+        part = f.select(*UNIT, F.col("reason").alias(f"reason_{i}"))
+        combined = part if combined is None else combined.join(part, UNIT, "full")
+    reasons = [F.col(f"reason_{i}") for i in range(len(failures))]
+    ranks = F.create_map(*[x for r, i in rank.items() for x in (F.lit(r), F.lit(i))])
+    candidates = [F.when(c.isNotNull(), F.struct(ranks[c].alias("rank"), c.alias("reason"))) for c in reasons]
+    best = F.array_min(F.array(*candidates))
+    return combined.select(*UNIT, best["reason"].alias("reason"))
 
 
 def quarantine_failed_stations(rows: DataFrame, failures: DataFrame) -> DataFrame:

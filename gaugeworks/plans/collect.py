@@ -127,12 +127,9 @@ def bind_page_rows(parsed: DataFrame) -> DataFrame:
 
     Copies of a page parse to the same rows and are kept once.
     """
-    rows = parsed.filter(
-        F.col("row_no").isNotNull()
-        & F.col("usable")
-        & (F.col("width") == 3)
-        & F.col("metric").isin("level", "rain")
-    ).dropDuplicates(["page_id", "row_no", "poll_id", "station_id"])
+    rows = parsed.filter(F.col("row_no").isNotNull() & F.col("usable") & (F.col("width") == 3)).dropDuplicates(
+        ["page_id", "row_no", "poll_id", "station_id"]
+    )
     return rows.select(
         *UNIT,
         "metric",
@@ -153,3 +150,40 @@ def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", d
     parsed = parse_unit_pages(pages)
     series = normalize_cells(bind_page_rows(parsed).drop("page_id"), thousands, decimal)
     return collect_from_series(series, page_unit_failures(parsed), stations, PAGE_REASONS)
+
+
+def usable_responses(pages: DataFrame) -> DataFrame:
+    """Landed pages that can be read (status 200, non-empty body), each page once."""
+    return (
+        pages.filter(usable(F.col("status"), F.col("body")))
+        .dropDuplicates(["page_id"])
+        .select("poll_id", "station_id", "metric", "page_id", "body")
+    )
+
+
+def require_both_metrics(pages: DataFrame) -> DataFrame:
+    """Usable pages of units that have both a usable level and a usable rain page.
+
+    Only page metadata is shuffled; bodies are read just for the usability
+    check.
+    """
+    ok = (
+        pages.filter(usable(F.col("status"), F.col("body")))
+        .select("poll_id", "station_id", "metric", "page_id")
+        .dropDuplicates(["page_id"])
+    )
+    complete_units = (
+        ok.groupBy(*UNIT)
+        .agg(F.max(F.col("metric") == "level").alias("l"), F.max(F.col("metric") == "rain").alias("r"))
+        .filter(F.col("l") & F.col("r"))
+        .select(*UNIT)
+    )
+    return ok.join(complete_units, UNIT, "left_semi")
+
+
+def bind_columns(pages: DataFrame) -> DataFrame:
+    """Rows of usable three-wide tables with their cells named by position."""
+    parsed = parse_unit_pages(pages)
+    return bind_page_rows(parsed).select(
+        *UNIT, "metric", "page_id", "row_no", "station_code", "ts_text", "value_text"
+    )
