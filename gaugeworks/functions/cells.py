@@ -42,7 +42,10 @@ MISSING_TOKENS = [
 ]
 
 # White space for trimming and collapsing: ASCII white space plus no-break space.
-_WS = "[\\s\\u00A0]"
+_WS_CHARS = " \t\n\r\f\u000b\u00a0"
+# A run that must become one space: two or more white space characters, or a
+# single one that is not a plain space.
+_WS_RUN = "[\\s\\u00A0]{2,}|[\\t\\n\\r\\f\\u000B\\u00A0]"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), then an optional exponent.
@@ -54,9 +57,13 @@ DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{
 
 
 def clean_text(col: Column) -> Column:
-    """Trim, collapse inner white space, and null the missing-value tokens."""
-    trimmed = F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
-    collapsed = F.regexp_replace(trimmed, f"{_WS}+", " ")
+    """Trim, collapse inner white space, and null the missing-value tokens.
+
+    Trimming is a plain character trim (no regex); one regex pass collapses
+    inner runs.
+    """
+    trimmed = F.btrim(col, F.lit(_WS_CHARS))
+    collapsed = F.regexp_replace(trimmed, _WS_RUN, " ")
     return F.when(~collapsed.isin(MISSING_TOKENS), collapsed)
 
 
@@ -91,19 +98,20 @@ def to_number(col: Column) -> Column:
 def parse_day_first(col: Column) -> Column:
     """Parse ``d/m/yyyy H:M:S`` wall-clock text to TIMESTAMP_NTZ, else null.
 
-    The fields are taken apart with a regex and assembled with
-    ``try_make_timestamp_ntz``, so the session time zone never shifts the
-    result and impossible dates (31 April, 24:00:00) give null instead of an
-    error.  Seconds must be below 60 because the constructor would roll 60
-    over into the next minute.
+    The text is checked against the pattern, split into its six fields and
+    assembled with ``try_make_timestamp_ntz``, so the session time zone never
+    shifts the result and impossible dates (31 April, 24:00:00) give null
+    instead of an error.  Seconds must be below 60 because the constructor
+    would roll 60 over into the next minute.
     """
+    parts = F.split(col, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(col, DAY_FIRST_PATTERN, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     return F.when(
-        col.rlike(DAY_FIRST_PATTERN) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), part(6)),
+        col.rlike(DAY_FIRST_PATTERN) & (part(5) < 60),
+        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5)),
     )
 
 

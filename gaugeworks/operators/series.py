@@ -31,10 +31,11 @@ ALIGNED_COLUMNS = ["poll_id", "station_id", "ts_text", "level_text", "rain_text"
 def dedupe_landed_rows(rows: DataFrame) -> DataFrame:
     """One row per ``(poll_id, station_id, metric, row_no)``.
 
-    A cell file read twice repeats its rows exactly, so any copy may stand
-    for the others; a time repeated under another ``row_no`` stays.
+    A cell file read twice repeats its rows exactly (every column equal), so
+    a plain ``distinct`` -- a hash aggregation, combined map-side -- removes
+    the copies; a time repeated under another ``row_no`` stays.
     """
-    return rows.dropDuplicates(ROW_KEY)
+    return rows.distinct()
 
 
 def normalize_cells(series: DataFrame, thousands: str = ",", decimal: str = ".") -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.series import (
-    ROW_KEY,
     SERIES_COLUMNS,
     UNIT,
     align_level_rain,
@@ -72,9 +71,14 @@ def collect_from_series(series: DataFrame, unit_failures: DataFrame, stations: D
 
 
 def prepare_rows(rows: DataFrame, thousands: str = ",", decimal: str = ".") -> DataFrame:
-    """Cell files to cleaned series rows: one shuffle by unit, then de-duplicated."""
-    cleaned = normalize_cells(rows.select(*SERIES_COLUMNS), thousands, decimal)
-    return cleaned.repartition(*UNIT).dropDuplicates(ROW_KEY)
+    """Cell files to cleaned series rows: one shuffle by unit, then clean and de-duplicate.
+
+    The shuffle comes first so the cleaning runs spread over the unit
+    partitions whatever the layout of the landed files.  Copies of a landed
+    row are equal in every column, so ``distinct`` drops them.
+    """
+    by_unit = rows.select(*SERIES_COLUMNS).repartition(*UNIT)
+    return normalize_cells(by_unit, thousands, decimal).distinct()
 
 
 def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
@@ -127,9 +131,7 @@ def bind_page_rows(parsed: DataFrame) -> DataFrame:
 
     Copies of a page parse to the same rows and are kept once.
     """
-    rows = parsed.filter(F.col("row_no").isNotNull() & F.col("usable") & (F.col("width") == 3)).dropDuplicates(
-        ["page_id", "row_no", "poll_id", "station_id"]
-    )
+    rows = parsed.filter(F.col("row_no").isNotNull() & F.col("usable") & (F.col("width") == 3))
     return rows.select(
         *UNIT,
         "metric",
@@ -138,7 +140,7 @@ def bind_page_rows(parsed: DataFrame) -> DataFrame:
         F.get("cells", 0).alias("station_code"),
         F.get("cells", 1).alias("ts_text"),
         F.get("cells", 2).alias("value_text"),
-    )
+    ).distinct()
 
 
 def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
