@@ -56,15 +56,26 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound variable.
+
+    Catalyst inlines column expressions into filters it pushes down (through
+    projections, aggregations and shuffles), and filters get no common
+    subexpression elimination.  Binding the input through a one-element
+    ``transform`` keeps an expression that uses its input several times from
+    re-evaluating it (for example the cleaning regex) once per use.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def clean_text(col: Column) -> Column:
     """Trim, collapse inner white space, and null the missing-value tokens.
 
     Trimming is a plain character trim (no regex); one regex pass collapses
     inner runs.
     """
-    trimmed = F.btrim(col, F.lit(_WS_CHARS))
-    collapsed = F.regexp_replace(trimmed, _WS_RUN, " ")
-    return F.when(~collapsed.isin(MISSING_TOKENS), collapsed)
+    collapsed = F.regexp_replace(F.btrim(col, F.lit(_WS_CHARS)), _WS_RUN, " ")
+    return let(collapsed, lambda c: F.when(~c.isin(MISSING_TOKENS), c))
 
 
 def unify_number_marks(col: Column, thousands: str = ",", decimal: str = ".") -> Column:
@@ -77,7 +88,7 @@ def unify_number_marks(col: Column, thousands: str = ",", decimal: str = ".") ->
         raise ValueError("thousands and decimal must be two different single characters")
     numeric_like = f"^[0-9{re.escape('-')}{re.escape(thousands)}{re.escape(decimal)}]+$"
     # translate() maps the decimal mark to '.' and deletes the thousands mark.
-    return F.when(col.rlike(numeric_like), F.translate(col, decimal + thousands, ".")).otherwise(col)
+    return let(col, lambda c: F.when(c.rlike(numeric_like), F.translate(c, decimal + thousands, ".")).otherwise(c))
 
 
 def clean_value(col: Column, thousands: str = ",", decimal: str = ".") -> Column:
@@ -104,15 +115,20 @@ def parse_day_first(col: Column) -> Column:
     instead of an error.  Seconds must be below 60 because the constructor
     would roll 60 over into the next minute.
     """
-    parts = F.split(col, "[/ :]")
 
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
 
-    return F.when(
-        col.rlike(DAY_FIRST_PATTERN) & (part(5) < 60),
-        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5)),
-    )
+    def assemble(text: Column) -> Column:
+        def build(parts: Column) -> Column:
+            def part(i: int) -> Column:
+                return F.get(parts, i).try_cast("int")
+
+            return F.when(
+                part(5) < 60, F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5))
+            )
+
+        return F.when(text.rlike(DAY_FIRST_PATTERN), let(F.split(text, "[/ :]"), build))
+
+    return let(col, assemble)
 
 
 def nan_to_null(col: Column) -> Column:
