@@ -8,8 +8,8 @@ Both landing channels share one core (:func:`collect_from_series`):
 Partitioning: every step after the first shuffle keys on the unit
 ``(poll_id, station_id)`` or a superset of it (row key, unit + time text),
 so the input is hash-partitioned by unit once and the de-duplication, the
-level/rain join, the per-unit failure checks and the quarantine anti-join
-all run co-partitioned, without further shuffles of the rows.  A unit is one
+level/rain join and the per-unit failure checks (window aggregates over
+the unit) all run co-partitioned, without further shuffles of the rows.  A unit is one
 station's export for one poll window, so its size is bounded by the window
 and the sampling rate; a busy station is spread across all its polls.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.series import (
@@ -55,15 +55,44 @@ ROW_REASONS = ["fetch", "bad_number"]
 
 @dataclass
 class Collected:
-    """Readings of the units that succeeded, and one row per failed unit."""
+    """Readings of the units that succeeded, and one row per failed unit.
+
+    Both are lazy.  ``readings`` is a single pass: failures are decided by
+    window aggregates over the unit (the partitioning the rows already
+    have), so no failure list is joined back.  ``failures`` is a separate
+    aggregation, computed only when used.
+    """
 
     readings: DataFrame
     failures: DataFrame
 
 
+def _unit_window() -> Window:
+    return Window.partitionBy(*UNIT)
+
+
+def measure_series(series: DataFrame) -> DataFrame:
+    """Complete rows -> aligned -> timed -> typed (with ``number_ok``)."""
+    return parse_measures(drop_unparsed_times(align_level_rain(drop_incomplete_rows(series))))
+
+
+def readings_of_series(series: DataFrame, stations: DataFrame) -> DataFrame:
+    """Readings of units whose kept values are all numbers, named from the catalog."""
+    measured = measure_series(series)
+    kept = (
+        measured.withColumn("unit_ok", F.min("number_ok").over(_unit_window()))
+        .filter(F.col("unit_ok"))
+        .drop("unit_ok", "number_ok")
+    )
+    return attach_station_name(kept, stations).select(*READING_COLUMNS)
+
+
 def collect_from_series(series: DataFrame, unit_failures: DataFrame, stations: DataFrame, reasons: list[str]) -> Collected:
-    """Shared core: cleaned series rows (partitioned by unit) to readings."""
-    measured = parse_measures(drop_unparsed_times(align_level_rain(drop_incomplete_rows(series))))
+    """Shared core for a caller that prefers an explicit failure list.
+
+    Drops the units in ``unit_failures`` and those with a bad kept number.
+    """
+    measured = measure_series(series)
     failures = first_reason(unit_failures, bad_number_units(measured), order=reasons)
     kept = quarantine_failed_stations(measured, failures).drop("number_ok")
     readings = attach_station_name(kept, stations).select(*READING_COLUMNS)
@@ -89,7 +118,13 @@ def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", dec
     a number.
     """
     series = prepare_rows(rows, thousands, decimal)
-    return collect_from_series(series, missing_metric_units(series), stations, ROW_REASONS)
+    w = _unit_window()
+    both = F.max(F.col("metric") == "level").over(w) & F.max(F.col("metric") == "rain").over(w)
+    complete_units = series.withColumn("has_both", both).filter(F.col("has_both")).drop("has_both")
+    failures = first_reason(
+        missing_metric_units(series), bad_number_units(measure_series(series)), order=ROW_REASONS
+    )
+    return Collected(readings_of_series(complete_units, stations), failures)
 
 
 def parse_unit_pages(pages: DataFrame) -> DataFrame:
@@ -105,25 +140,41 @@ def parse_unit_pages(pages: DataFrame) -> DataFrame:
     return parsed.repartition(*UNIT)
 
 
+def page_checks() -> dict[str, Column]:
+    """Per-page flags whose maximum over a unit decides the page failures."""
+    is_export = F.col("metric").isin("level", "rain")
+    return {
+        "level_ok": (F.col("metric") == "level") & F.col("usable"),
+        "rain_ok": (F.col("metric") == "rain") & F.col("usable"),
+        "no_table": is_export & F.col("usable") & F.col("width").isNull(),
+        "bad_width": is_export & F.col("usable") & F.coalesce(F.col("width") != 3, F.lit(False)),
+    }
+
+
+def _page_reason() -> Column:
+    return (
+        F.when(~(F.col("level_ok") & F.col("rain_ok")), "fetch")
+        .when(F.col("no_table"), "no_table")
+        .when(F.col("bad_width"), "bad_width")
+    )
+
+
 def page_unit_failures(parsed: DataFrame) -> DataFrame:
     """Unit failures decided by the pages alone: fetch, no_table, bad_width."""
-    is_export = F.col("metric").isin("level", "rain")
     checks = (
         parsed.filter(F.coalesce(F.col("row_no"), F.lit(0)) == 0)
         .groupBy(*UNIT)
-        .agg(
-            F.max((F.col("metric") == "level") & F.col("usable")).alias("level_ok"),
-            F.max((F.col("metric") == "rain") & F.col("usable")).alias("rain_ok"),
-            F.max(is_export & F.col("usable") & F.col("width").isNull()).alias("no_table"),
-            F.max(is_export & F.col("usable") & F.coalesce(F.col("width") != 3, F.lit(False))).alias("bad_width"),
-        )
-    )
-    reason = (
-        F.when(~(F.col("level_ok") & F.col("rain_ok")), "fetch")
-        .when(F.col("no_table"), "no_table")
-        .when(F.col("bad_width"), "bad_width")
+        .agg(*[F.max(expr).alias(name) for name, expr in page_checks().items()])
     )
-    return checks.select(*UNIT, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return checks.select(*UNIT, _page_reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def pages_of_sound_units(parsed: DataFrame) -> DataFrame:
+    """Parsed rows of units whose pages pass the page checks (window over the unit)."""
+    w = _unit_window()
+    checks = page_checks()
+    flagged = parsed.withColumns({name: F.max(expr).over(w) for name, expr in checks.items()})
+    return flagged.filter(_page_reason().isNull()).drop(*checks)
 
 
 def bind_page_rows(parsed: DataFrame) -> DataFrame:
@@ -146,12 +197,20 @@ def bind_page_rows(parsed: DataFrame) -> DataFrame:
 def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
     """Collect exports landed as HTML pages: the collector's main run.
 
-    Page bodies are parsed once on executors; the page-level checks and the
-    readings both read that single parse through the shared unit shuffle.
+    Page bodies are parsed once on executors and shuffled by unit once; the
+    page checks and the bad-number check are window aggregates over the
+    unit, so the readings need a single pass over the parse.
     """
     parsed = parse_unit_pages(pages)
-    series = normalize_cells(bind_page_rows(parsed).drop("page_id"), thousands, decimal)
-    return collect_from_series(series, page_unit_failures(parsed), stations, PAGE_REASONS)
+
+    def series_of(p: DataFrame) -> DataFrame:
+        return normalize_cells(bind_page_rows(p).drop("page_id"), thousands, decimal)
+
+    readings = readings_of_series(series_of(pages_of_sound_units(parsed)), stations)
+    failures = first_reason(
+        page_unit_failures(parsed), bad_number_units(measure_series(series_of(parsed))), order=PAGE_REASONS
+    )
+    return Collected(readings, failures)
 
 
 def usable_responses(pages: DataFrame) -> DataFrame:
