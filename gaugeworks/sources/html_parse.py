@@ -1,6 +1,6 @@
 """Extract the first visible data table of an HTML page.
 
-A small, tolerant reader on the standard library's ``html.parser``.  It
+A small, tolerant reader written with the standard library.  It
 behaves like a browser-grade table reader for the markup exports use:
 
 * tag and attribute case, unclosed ``td``/``th``/``tr`` and entities do not
@@ -14,13 +14,31 @@ behaves like a browser-grade table reader for the markup exports use:
   becomes one space.
 
 It runs inside Spark tasks, one page at a time, and is called from
-:mod:`gaugeworks.sources.html_tables`.
+:mod:`gaugeworks.sources.html_tables`.  Pages are split into tokens (tags,
+comments, raw-text blocks, text) by one compiled regular expression, which
+keeps the per-character work in C; the table logic only sees tags and text.
 """
 
 from __future__ import annotations
 
+import html
+import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+# Tokens of an HTML page: comments and declarations, raw-text elements whose
+# content is not markup, tags, and text runs.
+_TOKENS = re.compile(
+    r"<!--.*?(?:-->|$)"
+    r"|<![^>]*>?"
+    r"|<\?[^>]*>?"
+    r"|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|</?[a-zA-Z][^>]*>?"
+    r"|<"
+    r"|[^<]+",
+    re.S | re.I,
+)
+_TAG = re.compile(r"<(/?)\s*([a-zA-Z][-a-zA-Z0-9:]*)(.*?)(/?)>?$", re.S)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
@@ -107,13 +125,51 @@ class ParsedTable:
     data: list[list[str | None]]
 
 
-class _TableReader(HTMLParser):
+def _attrs(text: str) -> list[tuple[str, str | None]]:
+    out = []
+    for name, value in _ATTR.findall(text):
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out.append((name.lower(), html.unescape(value) if value else (value if value else None)))
+    return out
+
+
+class _TableReader:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.tables: list[_Table] = []
         self.hidden_stack: list[str] = []
         self.found: _Table | None = None
 
+    def feed(self, page: str) -> None:
+        for match in _TOKENS.finditer(page):
+            token = match.group(0)
+            if token[0] != "<" or token == "<":
+                self.handle_data(html.unescape(token))
+                continue
+            raw = match.group(1)
+            if raw is not None:
+                name = raw.lower()
+                self.handle_starttag(name, [])
+                self.handle_endtag(name)
+                continue
+            if token.startswith(("<!", "<?")):
+                continue
+            tag = _TAG.match(token)
+            if tag is None:
+                self.handle_data(html.unescape(token))
+                continue
+            closing, name, rest, selfclose = tag.groups()
+            name = name.lower()
+            if closing:
+                self.handle_endtag(name)
+            elif selfclose or rest.rstrip().endswith("/"):
+                self.handle_startendtag(name, _attrs(rest.rstrip().rstrip("/")))
+            else:
+                self.handle_starttag(name, _attrs(rest))
+
+    def close(self) -> None:
+        return None
+
     # -- element handling -------------------------------------------------
     def handle_starttag(self, tag, attrs):
         if self.hidden_stack:
@@ -257,11 +313,70 @@ def _expand(rows: list[_Row]) -> list[tuple[bool, list[tuple[str, bool]]]]:
     return out
 
 
-def first_table(html: str) -> ParsedTable | None:
+# Fast path for plain tables: the first table region, its rows and cells.
+_FIRST_TABLE = re.compile(r"<table\b([^>]*)>(.*?)</table\s*>", re.S | re.I)
+_RAW_TEXT = re.compile(r"<!--|<script|<style|<textarea|<title|<xmp|<plaintext", re.I)
+_HIDING = re.compile(r"display|hidden", re.I)
+_NOT_PLAIN_BODY = re.compile(
+    r"span|display|hidden|<table|<!|<script|<style|<textarea|<thead|<tfoot|<title|<caption", re.I
+)
+_FIRST_ROW = re.compile(r"<tr\b", re.I)
+_ROW_SPLIT = re.compile(r"<tr\b[^>]*>", re.I)
+_CELL = re.compile(r"<t([dh])\b[^>]*>(.*?)(?=<t[dh]\b|</t[dh]\s*>|</tr\s*>|$)", re.S | re.I)
+_BR = re.compile(r"<br\b[^>]*>", re.I)
+_ANY_TAG = re.compile(r"</?[a-zA-Z][^>]*>")
+
+
+def _plain_table(page: str) -> ParsedTable | None:
+    """Read a plain first table in bulk; None when the page needs the full reader.
+
+    Plain means: nothing before the page's first ``<table>`` can hide markup
+    (comments, scripts and other raw-text elements), the table is closed,
+    visible, holds text, starts with a row, and has no spans, hidden parts,
+    nested tables, captions or row groups other than ``tbody``.
+    """
+    found = _FIRST_TABLE.search(page)
+    if found is None or _RAW_TEXT.search(page, 0, found.start()) or _HIDING.search(found.group(1)):
+        return None
+    body = found.group(2)
+    first_row = _FIRST_ROW.search(body)
+    if first_row is None or _NOT_PLAIN_BODY.search(body):
+        return None
+    if _ANY_TAG.sub("", body[: first_row.start()]).strip() or "<t" in body[: first_row.start()].lower():
+        return None
+    rows: list[tuple[bool, list[str]]] = []
+    for segment in _ROW_SPLIT.split(body)[1:]:
+        cells = _CELL.findall(segment)
+        if not cells:
+            continue
+        texts = [" ".join(html.unescape(_ANY_TAG.sub("", _BR.sub(" ", inner))).split()) for _, inner in cells]
+        rows.append((all(kind.lower() == "h" for kind, _ in cells), texts))
+    if not any(t for _, texts in rows for t in texts):
+        return None
+    width = max(len(texts) for _, texts in rows)
+    header: list[list[str | None]] = []
+    data: list[list[str | None]] = []
+    leading = True
+    for all_th, texts in rows:
+        leading = leading and all_th
+        if leading:
+            header.append(list(texts))
+        else:
+            data.append(list(texts) + [None] * (width - len(texts)))
+    return ParsedTable(width=width, header=header, data=data)
+
+
+def first_table(page: str) -> ParsedTable | None:
     """Read the first visible table holding text, or None when there is none."""
+    plain = _plain_table(page)
+    return plain if plain is not None else read_table_fully(page)
+
+
+def read_table_fully(page: str) -> ParsedTable | None:
+    """The full reader, for any markup (also the reference for the fast path)."""
     reader = _TableReader()
     try:
-        reader.feed(html)
+        reader.feed(page)
     except _Found:
         pass
     table = reader.found if reader.found is not None else reader.finish()

@@ -65,3 +65,19 @@ def test_no_table_and_header_only():
 def test_hidden_cells_are_dropped():
     html = '<table><tr><td>1<span style="display:none">x</span></td><td>2</td><td>3</td></tr></table>'
     assert rows(html) == (3, [["1", "2", "3"]])
+
+
+def test_fast_path_matches_full_reader():
+    from gaugeworks.sources.html_parse import _plain_table, read_table_fully
+
+    pages = [
+        PLAIN,
+        "<table><tr><td>1</td><td>a &amp; b</td><td>x<br/>y</td></tr><tr><td>2</td></tr></table>",
+        "<TABLE><TR><TH>a<TH>b<TH>c</TR><TR><TD><B>1</B><TD>2<TD>3</TR></TABLE>",
+        "<table><tr><th>a</th></tr><tr><th>b</th></tr><tr><td>1</td><th>2</th></tr></table>",
+    ]
+    for page in pages:
+        fast = _plain_table(page)
+        full = read_table_fully(page)
+        assert fast is not None
+        assert (fast.width, fast.header, fast.data) == (full.width, full.header, full.data)
