@@ -120,11 +120,25 @@ def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", dec
     series = prepare_rows(rows, thousands, decimal)
     w = _unit_window()
     both = F.max(F.col("metric") == "level").over(w) & F.max(F.col("metric") == "rain").over(w)
-    complete_units = series.withColumn("has_both", both).filter(F.col("has_both")).drop("has_both")
-    failures = first_reason(
-        missing_metric_units(series), bad_number_units(measure_series(series)), order=ROW_REASONS
-    )
-    return Collected(readings_of_series(complete_units, stations), failures)
+    flagged = series.withColumn("has_both", both)
+    measured = _flag_numbers(measure_series(flagged.filter(F.col("has_both")).drop("has_both")))
+    fetch = flagged.filter(~F.col("has_both")).select(*UNIT).distinct().withColumn("reason", F.lit("fetch"))
+    failures = first_reason(fetch, _bad_number(measured), order=ROW_REASONS)
+    return Collected(_named(measured, stations), failures)
+
+
+def _flag_numbers(measured: DataFrame) -> DataFrame:
+    """Add ``unit_ok``: every kept value of the unit is a number (window over the unit)."""
+    return measured.withColumn("unit_ok", F.min("number_ok").over(_unit_window()))
+
+
+def _bad_number(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(~F.col("unit_ok")).select(*UNIT).distinct().withColumn("reason", F.lit("bad_number"))
+
+
+def _named(flagged: DataFrame, stations: DataFrame) -> DataFrame:
+    kept = flagged.filter(F.col("unit_ok")).drop("unit_ok", "number_ok")
+    return attach_station_name(kept, stations).select(*READING_COLUMNS)
 
 
 def parse_unit_pages(pages: DataFrame) -> DataFrame:
@@ -169,12 +183,22 @@ def page_unit_failures(parsed: DataFrame) -> DataFrame:
     return checks.select(*UNIT, _page_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def pages_of_sound_units(parsed: DataFrame) -> DataFrame:
-    """Parsed rows of units whose pages pass the page checks (window over the unit)."""
+def with_page_reason(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with ``page_reason``: the unit's page failure, null when sound.
+
+    The checks are window aggregates over the unit.  Filters on other
+    columns cannot pass a window, so every branch that reads this output
+    shares the one shuffle (and the one parse) below it.
+    """
     w = _unit_window()
     checks = page_checks()
     flagged = parsed.withColumns({name: F.max(expr).over(w) for name, expr in checks.items()})
-    return flagged.filter(_page_reason().isNull()).drop(*checks)
+    return flagged.withColumn("page_reason", _page_reason()).drop(*checks)
+
+
+def pages_of_sound_units(parsed: DataFrame) -> DataFrame:
+    """Parsed rows of units whose pages pass the page checks."""
+    return with_page_reason(parsed).filter(F.col("page_reason").isNull()).drop("page_reason")
 
 
 def bind_page_rows(parsed: DataFrame) -> DataFrame:
@@ -199,18 +223,20 @@ def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", d
 
     Page bodies are parsed once on executors and shuffled by unit once; the
     page checks and the bad-number check are window aggregates over the
-    unit, so the readings need a single pass over the parse.
+    unit, so the readings are a single pass.  A caller that also uses the
+    failures runs a second, column-pruned pass.
     """
-    parsed = parse_unit_pages(pages)
-
-    def series_of(p: DataFrame) -> DataFrame:
-        return normalize_cells(bind_page_rows(p).drop("page_id"), thousands, decimal)
-
-    readings = readings_of_series(series_of(pages_of_sound_units(parsed)), stations)
-    failures = first_reason(
-        page_unit_failures(parsed), bad_number_units(measure_series(series_of(parsed))), order=PAGE_REASONS
+    flagged = with_page_reason(parse_unit_pages(pages))
+    sound = flagged.filter(F.col("page_reason").isNull()).drop("page_reason")
+    series = normalize_cells(bind_page_rows(sound).drop("page_id"), thousands, decimal)
+    measured = _flag_numbers(measure_series(series))
+    page_failed = (
+        flagged.filter(F.col("page_reason").isNotNull())
+        .select(*UNIT, F.col("page_reason").alias("reason"))
+        .distinct()
     )
-    return Collected(readings, failures)
+    failures = first_reason(page_failed, _bad_number(measured), order=PAGE_REASONS)
+    return Collected(_named(measured, stations), failures)
 
 
 def usable_responses(pages: DataFrame) -> DataFrame:
