@@ -35,7 +35,7 @@ from gaugeworks.operators.series import (
     parse_measures,
     quarantine_failed_stations,
 )
-from gaugeworks.sources.html_tables import parse_pages, usable
+from gaugeworks.sources.html_tables import parse_pages, spread_for_parsing, usable
 
 READING_COLUMNS = [
     "station_name",
@@ -147,8 +147,15 @@ def parse_unit_pages(pages: DataFrame) -> DataFrame:
     Unusable pages are not parsed; they still give a marker row so the unit
     checks see them.
     """
-    flagged = pages.select(
-        "page_id", "poll_id", "station_id", "metric", usable(F.col("status"), F.col("body")).alias("usable"), "body"
+    flagged = spread_for_parsing(
+        pages.select(
+            "page_id",
+            "poll_id",
+            "station_id",
+            "metric",
+            usable(F.col("status"), F.col("body")).alias("usable"),
+            "body",
+        )
     )
     parsed = parse_pages(flagged, keep=["page_id", "poll_id", "station_id", "metric", "usable"], only_if="usable")
     return parsed.repartition(*UNIT)

@@ -31,6 +31,19 @@ def usable(status: Column, body: Column) -> Column:
     return F.coalesce((status == 200) & body.isNotNull() & (F.length(body) > 0), F.lit(False))
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the landed files give fewer splits.
+
+    Parsing is CPU work in Python workers.  A large landing already has far
+    more input splits than cores and is parsed where it is read; a small
+    one (a few files) is spread round-robin so every core parses.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _parse_frame(batch: pd.DataFrame, keep: list[str], only_if: str | None) -> pd.DataFrame:
     take: list[int] = []
     row_nos: list[int | None] = []
@@ -85,7 +98,7 @@ def html_table_rows(usable_pages: DataFrame) -> DataFrame:
     de-duplication runs on the parsed rows, so page bodies are never shuffled.
     """
     return (
-        parse_pages(usable_pages)
+        parse_pages(spread_for_parsing(usable_pages))
         .filter(F.col("row_no").isNotNull())
         .dropDuplicates(["page_id", "row_no"])
         .select("page_id", "row_no", "cells")
