@@ -95,11 +95,11 @@ def html_table_rows(usable_pages: DataFrame) -> DataFrame:
 
     Pages with no such table, or only header rows, give no rows.  Copies of a
     page (same ``page_id``) parse to the same rows and are kept once; the
-    de-duplication runs on the parsed rows, so page bodies are never shuffled.
+    de-duplication runs on the parsed rows rather than on the page bodies.
     """
     return (
         parse_pages(spread_for_parsing(usable_pages))
         .filter(F.col("row_no").isNotNull())
-        .dropDuplicates(["page_id", "row_no"])
         .select("page_id", "row_no", "cells")
+        .distinct()
     )
