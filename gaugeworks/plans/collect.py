@@ -106,22 +106,37 @@ def prepare_rows(rows: DataFrame, thousands: str = ",", decimal: str = ".") -> D
     partitions whatever the layout of the landed files.  Copies of a landed
     row are equal in every column, so ``distinct`` drops them.
     """
-    by_unit = rows.select(*SERIES_COLUMNS).repartition(*UNIT)
+    by_unit = rows.select(*SERIES_COLUMNS).filter(_unit_known()).repartition(*UNIT)
     return normalize_cells(by_unit, thousands, decimal).distinct()
 
 
+def _unit_known():
+    """Unit keys are never null in landed data.  Stating it once at the source
+    lets both sides of the level/rain self-join share one scan and shuffle
+    (otherwise the join infers this filter for one side only)."""
+    return F.col("poll_id").isNotNull() & F.col("station_id").isNotNull()
+
+
+def landed_units(rows: DataFrame) -> DataFrame:
+    """Landed cells, copies removed, hash-partitioned by unit (still raw text)."""
+    return rows.select(*SERIES_COLUMNS).filter(_unit_known()).repartition(*UNIT).distinct()
+
+
 def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
     """Collect exports landed as cells (one row per table row).
 
     A unit needs at least one level and one rain row (else ``fetch``), and
     fails with ``bad_number`` when a kept level or matched rain value is not
-    a number.
+    a number.  Copies are removed on the raw text (they are equal in every
+    column) and the cells are cleaned after the unit check, so both sides of
+    the level/rain join read one shared scan and shuffle.
     """
-    series = prepare_rows(rows, thousands, decimal)
+    raw = landed_units(rows)
     w = _unit_window()
     both = F.max(F.col("metric") == "level").over(w) & F.max(F.col("metric") == "rain").over(w)
-    flagged = series.withColumn("has_both", both)
-    measured = _flag_numbers(measure_series(flagged.filter(F.col("has_both")).drop("has_both")))
+    flagged = raw.withColumn("has_both", both)
+    series = normalize_cells(flagged.filter(F.col("has_both")).drop("has_both"), thousands, decimal)
+    measured = _flag_numbers(measure_series(series))
     fetch = flagged.filter(~F.col("has_both")).select(*UNIT).distinct().withColumn("reason", F.lit("fetch"))
     failures = first_reason(fetch, _bad_number(measured), order=ROW_REASONS)
     return Collected(_named(measured, stations), failures)
@@ -148,7 +163,7 @@ def parse_unit_pages(pages: DataFrame) -> DataFrame:
     checks see them.
     """
     flagged = spread_for_parsing(
-        pages.select(
+        pages.filter(_unit_known()).select(
             "page_id",
             "poll_id",
             "station_id",
