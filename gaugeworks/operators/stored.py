@@ -318,3 +318,18 @@ def orphan_stored_names(stored: DataFrame, stations: DataFrame) -> DataFrame:
         .join(catalog_keys, "name_key", "left")
         .select("station_name", "n_rows", "first_at", "last_at", "catalog_name")
     )
+
+
+def rewrite_readings_table(spark, table: str, new_location: str) -> DataFrame:
+    """Replace an external readings table with its deduplicated rows.
+
+    The deduplicated table (see :func:`dedupe_stored_readings`: one row per
+    key, conflicting keys flagged with null values for review) is written to
+    ``new_location`` first; only when that write has committed is the table
+    pointed at the new files, so readers see the old rows or the new ones,
+    never a mix.  The old files are left where they are.
+    """
+    dedupe_stored_readings(spark.table(table)).write.mode("errorifexists").parquet(new_location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

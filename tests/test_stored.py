@@ -67,3 +67,29 @@ def test_exceedance_quantiles_within_rank_band(spark, small_tables):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(rank - target) <= 0.01 * n for rank in ranks), (name, q)
+
+
+def test_rewrite_readings_table_points_at_deduplicated_rows(spark, tmp_path):
+    from gaugeworks.operators.stored import rewrite_readings_table
+
+    rows = [
+        ("S", ts(1, 0), 1.0, None),
+        ("S", ts(1, 0), 1.0, float("nan")),
+        ("S", ts(1, 1), 2.0, 0.5),
+        ("S", ts(1, 1), 2.0, 0.5),
+        ("S", ts(1, 2), 3.0, None),
+        ("S", ts(1, 2), 3.5, None),
+    ]
+    old = str(tmp_path / "old")
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(old)
+    spark.catalog.createTable("readings_under_test", path=old, source="parquet")
+    try:
+        got = rewrite_readings_table(spark, "readings_under_test", str(tmp_path / "new"))
+        assert sorted((r.observed_at, r.level_m, r.rain_mm, r.conflict, r.n_rows) for r in got.collect()) == [
+            (ts(1, 0), 1.0, None, False, 2),
+            (ts(1, 1), 2.0, 0.5, False, 2),
+            (ts(1, 2), None, None, True, 2),
+        ]
+        assert spark.read.parquet(old).count() == 6
+    finally:
+        spark.sql("DROP TABLE IF EXISTS readings_under_test")
