@@ -329,7 +329,10 @@ def rewrite_readings_table(spark, table: str, new_location: str) -> DataFrame:
     pointed at the new files, so readers see the old rows or the new ones,
     never a mix.  The old files are left where they are.
     """
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} must be an external table: dropping a managed table would delete its files")
     dedupe_stored_readings(spark.table(table)).write.mode("errorifexists").parquet(new_location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    spark.catalog.refreshTable(table)
+    # Dropping an external table removes only its catalog entry, not its files.
+    spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=new_location, source="parquet")
     return spark.table(table)
