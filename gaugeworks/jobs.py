@@ -346,3 +346,16 @@ def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
         union_batches(spark, tables_dir),
         tables.read_stored_readings(spark, tables_dir),
     )
+
+
+# -- further reports --------------------------------------------------------------
+
+
+def level_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings whose level moves faster than 0.5 m/h since the previous one."""
+    return stored.level_rate_alerts(tables.read_stored_readings(spark, tables_dir))
+
+
+def failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed HTML units per station, reason and run date."""
+    return report.failure_trend(tables.read_poll_runs(spark, tables_dir), station_failures(spark, tables_dir))

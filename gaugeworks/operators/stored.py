@@ -336,3 +336,23 @@ def rewrite_readings_table(spark, table: str, new_location: str) -> DataFrame:
     spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=new_location, source="parquet")
     return spark.table(table)
+
+
+def level_rate_alerts(stored: DataFrame, max_rate: float = 0.5) -> DataFrame:
+    """Consecutive agreed readings whose level changes faster than ``max_rate`` m/h.
+
+    Flags sensor jumps before they spread into rollups.  Consecutive times
+    come from :func:`consecutive_pairs` (per station and day, stitched at
+    midnight), and both ends' levels are joined back by key.
+    """
+    readings = agreed_readings(stored).select(*KEY, "level_m")
+    pairs = consecutive_pairs(readings)
+    earlier = readings.select(
+        "station_name", F.col("observed_at").alias("prev_at"), F.col("level_m").alias("prev_level")
+    )
+    joined = pairs.join(earlier, ["station_name", "prev_at"]).join(readings, KEY)
+    hours = seconds_between(F.col("prev_at"), F.col("observed_at")) / 3600.0
+    rate = (F.col("level_m") - F.col("prev_level")) / hours
+    return joined.select(
+        "station_name", "prev_at", "observed_at", "prev_level", "level_m", rate.alias("rate_m_per_h")
+    ).filter(F.abs(F.col("rate_m_per_h")) > max_rate)

@@ -155,3 +155,17 @@ SELECT n.station_name, n.n_rows, n.first_at, n.last_at,
 FROM names n
 WHERE n.station_name NOT IN (SELECT station_name FROM stations)
 """
+
+LEVEL_RATE_ALERTS_SQL = _with(
+    extra="""seq AS (
+  SELECT station_name, observed_at, level_m,
+         lag(observed_at) OVER w AS prev_at, lag(level_m) OVER w AS prev_level
+  FROM readings
+  WINDOW w AS (PARTITION BY station_name ORDER BY observed_at)
+)""",
+    select="""SELECT station_name, prev_at, observed_at, prev_level, level_m,
+       (level_m - prev_level) / (epoch(observed_at - prev_at) / 3600.0) AS rate_m_per_h
+FROM seq
+WHERE prev_at IS NOT NULL AND abs((level_m - prev_level) / (epoch(observed_at - prev_at) / 3600.0)) > 0.5
+""",
+)

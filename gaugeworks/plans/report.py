@@ -53,3 +53,17 @@ def poll_summary(poll_runs: DataFrame, report: DataFrame) -> DataFrame:
     return polls.join(per_poll, "poll_id", "left").select(
         "poll_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counted]
     )
+
+
+def failure_trend(poll_runs: DataFrame, failures: DataFrame) -> DataFrame:
+    """Failed units per station, reason and run date across polls.
+
+    Shows stations that break repeatedly and how.  The runs table is a
+    dimension joined by ``poll_id``.
+    """
+    days = poll_runs.select("poll_id", F.col("run_date").alias("day"))
+    return (
+        failures.join(days, "poll_id", "inner")
+        .groupBy("station_id", "day", "reason")
+        .agg(F.count(F.lit(1)).alias("n_failed"))
+    )

@@ -29,3 +29,11 @@ def test_catalog_validation(spark):
     bad = spark.createDataFrame([("1", "a", None, None, 60, True), ("1", "b", None, None, 60, True)], STATIONS_SCHEMA)
     with pytest.raises(CatalogError):
         station_catalog(bad)
+
+
+def test_failure_trend_counts_every_failure_once(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    trend = jobs.failure_trend(spark, small_tables)
+    failures = jobs.station_failures(spark, small_tables)
+    assert trend.agg(F.sum("n_failed")).first()[0] == failures.count()
