@@ -359,3 +359,8 @@ def level_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed HTML units per station, reason and run date."""
     return report.failure_trend(tables.read_poll_runs(spark, tables_dir), station_failures(spark, tables_dir))
+
+
+def rain_intensity_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak rain per station over sliding 1, 3 and 24 clock-hour windows."""
+    return stored.rain_intensity_peaks(tables.read_stored_readings(spark, tables_dir))

@@ -356,3 +356,37 @@ def level_rate_alerts(stored: DataFrame, max_rate: float = 0.5) -> DataFrame:
     return joined.select(
         "station_name", "prev_at", "observed_at", "prev_level", "level_m", rate.alias("rate_m_per_h")
     ).filter(F.abs(F.col("rate_m_per_h")) > max_rate)
+
+
+PEAK_HOURS = (1, 3, 24)
+
+
+def rain_intensity_peaks(stored: DataFrame, hours=PEAK_HOURS) -> DataFrame:
+    """Highest rain per station over sliding windows of whole clock hours.
+
+    Agreed readings are first rolled up to rain per station and clock hour
+    (a partial aggregation), so the sliding windows run over one row per
+    station-hour: bounded by the span of history, not by the number of
+    stored rows.  For each window length the peak total (rounded to 6
+    decimals) is returned with the start of the last hour of the earliest
+    window reaching it.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    hourly = (
+        agreed_readings(stored)
+        .groupBy("station_name", hour_of(F.col("observed_at")).alias("hour"))
+        .agg(F.coalesce(F.sum("rain_mm"), F.lit(0.0)).alias("rain"))
+        .withColumn("hour_no", (seconds_between(epoch, F.col("hour")) / 3600).cast("bigint"))
+    )
+    ordered = Window.partitionBy("station_name").orderBy("hour_no")
+    sums = {f"s{h}": F.round(F.sum("rain").over(ordered.rangeBetween(-(h - 1), 0)), 6) for h in hours}
+    windows = hourly.withColumns(sums)
+    aggs = []
+    for h in hours:
+        best = F.min_by(F.struct(F.col(f"s{h}").alias("total"), F.col("hour").alias("end")), F.struct(-F.col(f"s{h}"), F.col("hour")))
+        aggs.append(best.alias(f"b{h}"))
+    peaks = windows.groupBy("station_name").agg(*aggs)
+    cols = ["station_name"]
+    for h in hours:
+        cols += [F.col(f"b{h}.total").alias(f"peak_{h}h"), F.col(f"b{h}.end").alias(f"peak_{h}h_end")]
+    return peaks.select(*cols)

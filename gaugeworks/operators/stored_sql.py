@@ -169,3 +169,27 @@ FROM seq
 WHERE prev_at IS NOT NULL AND abs((level_m - prev_level) / (epoch(observed_at - prev_at) / 3600.0)) > 0.5
 """,
 )
+
+RAIN_INTENSITY_PEAKS_SQL = _with(
+    extra="""hourly AS (
+  SELECT station_name, date_trunc('hour', observed_at) AS hour, coalesce(sum(rain_mm), 0.0) AS rain
+  FROM readings GROUP BY station_name, date_trunc('hour', observed_at)
+),
+sliding AS (
+  SELECT station_name, hour,
+         round(sum(rain) OVER (PARTITION BY station_name ORDER BY hour
+               RANGE BETWEEN INTERVAL 0 HOUR PRECEDING AND CURRENT ROW), 6) AS s1,
+         round(sum(rain) OVER (PARTITION BY station_name ORDER BY hour
+               RANGE BETWEEN INTERVAL 2 HOUR PRECEDING AND CURRENT ROW), 6) AS s3,
+         round(sum(rain) OVER (PARTITION BY station_name ORDER BY hour
+               RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW), 6) AS s24
+  FROM hourly
+),
+peaks AS (SELECT station_name, max(s1) AS p1, max(s3) AS p3, max(s24) AS p24 FROM sliding GROUP BY station_name)""",
+    select="""SELECT p.station_name,
+       p.p1 AS peak_1h, (SELECT min(hour) FROM sliding s WHERE s.station_name = p.station_name AND s.s1 = p.p1) AS peak_1h_end,
+       p.p3 AS peak_3h, (SELECT min(hour) FROM sliding s WHERE s.station_name = p.station_name AND s.s3 = p.p3) AS peak_3h_end,
+       p.p24 AS peak_24h, (SELECT min(hour) FROM sliding s WHERE s.station_name = p.station_name AND s.s24 = p.p24) AS peak_24h_end
+FROM peaks p
+""",
+)
