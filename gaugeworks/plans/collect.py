@@ -1,6 +1,7 @@
 """Collection: landed exports to aligned readings, failing broken units whole.
 
-Both landing channels share one core (:func:`collect_from_series`):
+Both landing channels share one core (:func:`measure_series` and the unit
+checks around it):
 
     complete rows -> align rain onto level -> parse times -> type numbers
     -> fail units with a bad kept number -> drop failed units -> names
@@ -8,10 +9,10 @@ Both landing channels share one core (:func:`collect_from_series`):
 Partitioning: every step after the first shuffle keys on the unit
 ``(poll_id, station_id)`` or a superset of it (row key, unit + time text),
 so the input is hash-partitioned by unit once and the de-duplication, the
-level/rain join and the per-unit failure checks (window aggregates over
-the unit) all run co-partitioned, without further shuffles of the rows.  A unit is one
-station's export for one poll window, so its size is bounded by the window
-and the sampling rate; a busy station is spread across all its polls.
+level/rain join and the per-unit failure checks (window aggregates over the
+unit) all run co-partitioned, without further shuffles of the rows.  A unit
+is one station's export for one poll window, so its size is bounded by the
+window and the sampling rate; a busy station is spread across all its polls.
 """
 
 from __future__ import annotations
@@ -26,14 +27,11 @@ from gaugeworks.operators.series import (
     UNIT,
     align_level_rain,
     attach_station_name,
-    bad_number_units,
     drop_incomplete_rows,
     drop_unparsed_times,
     first_reason,
-    missing_metric_units,
     normalize_cells,
     parse_measures,
-    quarantine_failed_stations,
 )
 from gaugeworks.sources.html_tables import parse_pages, spread_for_parsing, usable
 
@@ -76,29 +74,6 @@ def measure_series(series: DataFrame) -> DataFrame:
     return parse_measures(drop_unparsed_times(align_level_rain(drop_incomplete_rows(series))))
 
 
-def readings_of_series(series: DataFrame, stations: DataFrame) -> DataFrame:
-    """Readings of units whose kept values are all numbers, named from the catalog."""
-    measured = measure_series(series)
-    kept = (
-        measured.withColumn("unit_ok", F.min("number_ok").over(_unit_window()))
-        .filter(F.col("unit_ok"))
-        .drop("unit_ok", "number_ok")
-    )
-    return attach_station_name(kept, stations).select(*READING_COLUMNS)
-
-
-def collect_from_series(series: DataFrame, unit_failures: DataFrame, stations: DataFrame, reasons: list[str]) -> Collected:
-    """Shared core for a caller that prefers an explicit failure list.
-
-    Drops the units in ``unit_failures`` and those with a bad kept number.
-    """
-    measured = measure_series(series)
-    failures = first_reason(unit_failures, bad_number_units(measured), order=reasons)
-    kept = quarantine_failed_stations(measured, failures).drop("number_ok")
-    readings = attach_station_name(kept, stations).select(*READING_COLUMNS)
-    return Collected(readings, failures)
-
-
 def prepare_rows(rows: DataFrame, thousands: str = ",", decimal: str = ".") -> DataFrame:
     """Cell files to cleaned series rows: one shuffle by unit, then clean and de-duplicate.
 
@@ -195,16 +170,6 @@ def _page_reason() -> Column:
     )
 
 
-def page_unit_failures(parsed: DataFrame) -> DataFrame:
-    """Unit failures decided by the pages alone: fetch, no_table, bad_width."""
-    checks = (
-        parsed.filter(F.coalesce(F.col("row_no"), F.lit(0)) == 0)
-        .groupBy(*UNIT)
-        .agg(*[F.max(expr).alias(name) for name, expr in page_checks().items()])
-    )
-    return checks.select(*UNIT, _page_reason().alias("reason")).filter(F.col("reason").isNotNull())
-
-
 def with_page_reason(parsed: DataFrame) -> DataFrame:
     """Parsed rows with ``page_reason``: the unit's page failure, null when sound.
 
@@ -218,11 +183,6 @@ def with_page_reason(parsed: DataFrame) -> DataFrame:
     return flagged.withColumn("page_reason", _page_reason()).drop(*checks)
 
 
-def pages_of_sound_units(parsed: DataFrame) -> DataFrame:
-    """Parsed rows of units whose pages pass the page checks."""
-    return with_page_reason(parsed).filter(F.col("page_reason").isNull()).drop("page_reason")
-
-
 def bind_page_rows(parsed: DataFrame) -> DataFrame:
     """Name the three cells of each data row of a three-wide table.
 
