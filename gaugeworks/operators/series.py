@@ -68,10 +68,15 @@ def align_level_rain(series: DataFrame) -> DataFrame:
     with no partner keeps null rain; unmatched rain rows are lost.  The
     station code plays no part, and texts must match exactly.
     """
-    level = series.filter(F.col("metric") == "level").select(
+    return align_sides(series.filter(F.col("metric") == "level"), series.filter(F.col("metric") == "rain"))
+
+
+def align_sides(level_rows: DataFrame, rain_rows: DataFrame) -> DataFrame:
+    """:func:`align_level_rain` for level and rain rows held apart."""
+    level = level_rows.select(
         *UNIT, "ts_text", F.col("value_text").alias("level_text"), F.col("row_no").alias("level_row_no")
     )
-    rain = series.filter(F.col("metric") == "rain").select(
+    rain = rain_rows.select(
         *UNIT, "ts_text", F.col("value_text").alias("rain_text"), F.col("row_no").alias("rain_row_no")
     )
     return level.join(rain, [*UNIT, "ts_text"], "left").select(*ALIGNED_COLUMNS)

@@ -7,12 +7,13 @@ checks around it):
     -> fail units with a bad kept number -> drop failed units -> names
 
 Partitioning: every step after the first shuffle keys on the unit
-``(poll_id, station_id)`` or a superset of it (row key, unit + time text),
-so the input is hash-partitioned by unit once and the de-duplication, the
-level/rain join and the per-unit failure checks (window aggregates over the
-unit) all run co-partitioned, without further shuffles of the rows.  A unit
-is one station's export for one poll window, so its size is bounded by the
-window and the sampling rate; a busy station is spread across all its polls.
+``(poll_id, station_id)`` or a superset of it (row key, unit + time text).
+Rows are hash-partitioned by unit once (cells: level and rain rows each
+once; pages: the parsed rows), and the de-duplication, the level/rain join
+and the per-unit failure checks (window aggregates over the unit) run
+co-partitioned, without further shuffles of the rows.  A unit is one
+station's export for one poll window, so its size is bounded by the window
+and the sampling rate; a busy station is spread across all its polls.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from gaugeworks.operators.series import (
     SERIES_COLUMNS,
     UNIT,
     align_level_rain,
+    align_sides,
     attach_station_name,
     drop_incomplete_rows,
     drop_unparsed_times,
@@ -102,17 +104,28 @@ def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", dec
 
     A unit needs at least one level and one rain row (else ``fetch``), and
     fails with ``bad_number`` when a kept level or matched rain value is not
-    a number.  Copies are removed on the raw text (they are equal in every
-    column) and the cells are cleaned after the unit check, so both sides of
-    the level/rain join read one shared scan and shuffle.
+    a number.  Level and rain rows are read, de-duplicated (copies are equal
+    in every column) and shuffled by unit separately, so each row crosses
+    the network once; the unit lists for the ``fetch`` check only carry the
+    two key columns.
     """
-    raw = landed_units(rows)
-    w = _unit_window()
-    both = F.max(F.col("metric") == "level").over(w) & F.max(F.col("metric") == "rain").over(w)
-    flagged = raw.withColumn("has_both", both)
-    series = normalize_cells(flagged.filter(F.col("has_both")).drop("has_both"), thousands, decimal)
-    measured = _flag_numbers(measure_series(series))
-    fetch = flagged.filter(~F.col("has_both")).select(*UNIT).distinct().withColumn("reason", F.lit("fetch"))
+    base = rows.select(*SERIES_COLUMNS).filter(_unit_known())
+
+    def side(metric: str) -> DataFrame:
+        return base.filter(F.col("metric") == metric).repartition(*UNIT).distinct()
+
+    level_raw, rain_raw = side("level"), side("rain")
+    level_units = level_raw.select(*UNIT).distinct().withColumn("has_level", F.lit(True))
+    rain_units = rain_raw.select(*UNIT).distinct().withColumn("has_rain", F.lit(True))
+    level = normalize_cells(level_raw.join(rain_units.select(*UNIT), UNIT, "left_semi"), thousands, decimal)
+    rain = normalize_cells(rain_raw, thousands, decimal)
+    measured = _flag_numbers(
+        parse_measures(drop_unparsed_times(align_sides(drop_incomplete_rows(level), drop_incomplete_rows(rain))))
+    )
+    present = level_units.join(rain_units, UNIT, "full")
+    fetch = present.filter(F.col("has_level").isNull() | F.col("has_rain").isNull()).select(
+        *UNIT, F.lit("fetch").alias("reason")
+    )
     failures = first_reason(fetch, _bad_number(measured), order=ROW_REASONS)
     return Collected(_named(measured, stations), failures)
 
