@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cell-channel operators.
+"""Equivalent SQL (DuckDB dialect) for the cell-channel operators.
 
 These statements restate, in plain SQL over the landed tables registered as
 views (``export_rows``, ``stations``, ``poll_runs``, ``stored_readings``),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-readings reports.
+"""Equivalent SQL (DuckDB dialect) for the stored-readings reports.
 
 Each statement restates one report of :mod:`gaugeworks.operators.stored`
 over the ``stored_readings`` and ``stations`` views; the test suite runs both

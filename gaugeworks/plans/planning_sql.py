@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for run planning and page checks.
+"""Equivalent SQL (DuckDB dialect) for run planning and page checks.
 
 Restates :mod:`gaugeworks.plans.planning` and the metadata checks of
 :mod:`gaugeworks.plans.collect` and :mod:`gaugeworks.operators.landing`

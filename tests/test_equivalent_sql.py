@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL."""
+"""Every job that has equivalent SQL returns the same rows as that SQL."""
 
 import pytest
 
@@ -21,5 +21,5 @@ def duck(small_tables):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, small_tables, duck, job, sql):
+def test_job_matches_equivalent_sql(spark, small_tables, duck, job, sql):
     assert compare.diff(getattr(jobs, job)(spark, small_tables), duck, sql) is None
