@@ -1,3 +1,5 @@
+"""HTML table reading on small pages that are made up for the test."""
+
 from gaugeworks.sources.html_parse import first_table
 
 PLAIN = "<table><tr><th>c</th><th>t</th><th>v</th></tr><tr><td>7</td><td>01/01/2024 00:00:00</td><td>1.63</td></tr></table>"
