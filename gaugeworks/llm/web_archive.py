@@ -145,8 +145,8 @@ def read_archive(data: bytes) -> Iterator[Record]:
             if gap is not None:
                 yield Record(gap, at - gap, problem=why)
                 gap = None
+            at += record.length  # before the caller may change the record
             yield record
-            at += record.length
             continue
         if gap is None:
             gap, why = at, record.problem
