@@ -263,12 +263,8 @@ def validate_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, reason and readings of every expected unit of every HTML poll."""
-    pages = _pages(spark, tables_dir)
-    stations = tables.read_stations(spark, tables_dir)
-    collected = collect.collect_pages(pages, stations)
-    return report.run_report(
-        tables.read_poll_runs(spark, tables_dir), stations, pages, collected.readings, collected.failures
-    )
+    outcomes = collect.page_outcomes(_pages(spark, tables_dir))
+    return report.run_report(tables.read_poll_runs(spark, tables_dir), tables.read_stations(spark, tables_dir), outcomes)
 
 
 def poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +276,7 @@ def poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Example export address; deployments pass their own template.
 EXAMPLE_URL_TEMPLATE = (
-    "https://exports.example.org/exportar?id={station_id}&data1={date_from}&data2={date_to}&tipo={metric_code}"
+    "https://exports.example.org/series/{station_id}/{metric_code}.html?from={date_from}&to={date_to}"
 )
 
 

@@ -11,7 +11,7 @@ plus the time text; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.cells import (
@@ -68,7 +68,21 @@ def align_level_rain(series: DataFrame) -> DataFrame:
     with no partner keeps null rain; unmatched rain rows are lost.  The
     station code plays no part, and texts must match exactly.
     """
-    return align_sides(series.filter(F.col("metric") == "level"), series.filter(F.col("metric") == "rain"))
+    def side(metric: str) -> Column:
+        return F.collect_list(F.when(F.col("metric") == metric, F.struct("value_text", "row_no"))).alias(metric)
+
+    # Grouping reads the rows once, where a self-join reads (and parses) them
+    # twice; a group holds only the repeats of one time in one unit.
+    times = series.groupBy(*UNIT, "ts_text").agg(side("level"), side("rain"))
+    pairs = times.select(*UNIT, "ts_text", F.explode("level").alias("level"), "rain").withColumn("rain", F.explode_outer("rain"))
+    return pairs.select(
+        *UNIT,
+        "ts_text",
+        F.col("level.value_text").alias("level_text"),
+        F.col("rain.value_text").alias("rain_text"),
+        F.col("level.row_no").alias("level_row_no"),
+        F.col("rain.row_no").alias("rain_row_no"),
+    )
 
 
 def align_sides(level_rows: DataFrame, rain_rows: DataFrame) -> DataFrame:

@@ -34,10 +34,13 @@ def dedupe_stored_readings(stored: DataFrame) -> DataFrame:
 
     Agreement is decided with min/max per key (one aggregation, no
     distinct-count): levels agree when min equals max, rain agrees when it
-    is null everywhere or present everywhere with min equal to max.
+    is null everywhere or present everywhere with min equal to max.  Rows
+    that an earlier run flagged keep their flag.
     """
     rain = nan_to_null(F.col("rain_mm"))
+    flagged = F.coalesce(F.col("conflict"), F.lit(False)) if "conflict" in stored.columns else F.lit(False)
     g = stored.groupBy(*KEY).agg(
+        F.max(flagged).alias("flagged"),
         F.count(F.lit(1)).alias("n_rows"),
         F.min("level_m").alias("lmin"),
         F.max("level_m").alias("lmax"),
@@ -45,7 +48,7 @@ def dedupe_stored_readings(stored: DataFrame) -> DataFrame:
         F.min(rain).alias("rmin"),
         F.max(rain).alias("rmax"),
     )
-    agree = (F.col("lmin") == F.col("lmax")) & (
+    agree = ~F.col("flagged") & F.col("lmin").eqNullSafe(F.col("lmax")) & (
         (F.col("rcount") == 0) | ((F.col("rcount") == F.col("n_rows")) & (F.col("rmin") == F.col("rmax")))
     )
     return g.select(
@@ -64,13 +67,9 @@ def agreed_readings(stored: DataFrame) -> DataFrame:
 
 def latest_reading_per_station(stored: DataFrame) -> DataFrame:
     """Each stored name's most recent reading, for a live status board."""
-    latest = F.max_by(F.struct("observed_at", "level_m", "rain_mm", "conflict"), F.col("observed_at"))
-    return (
-        dedupe_stored_readings(stored)
-        .groupBy("station_name")
-        .agg(latest.alias("r"))
-        .select("station_name", "r.observed_at", "r.level_m", "r.rain_mm", "r.conflict")
-    )
+    # Only the rows at each name's latest time are compared, not its history.
+    latest = stored.groupBy("station_name").agg(F.max("observed_at").alias("observed_at"))
+    return dedupe_stored_readings(stored.join(latest, KEY, "left_semi")).drop("n_rows")
 
 
 def station_daily_coverage(stored: DataFrame) -> DataFrame:
@@ -327,14 +326,17 @@ def rewrite_readings_table(spark, table: str, new_location: str) -> DataFrame:
     key, conflicting keys flagged with null values for review) is written to
     ``new_location`` first; only when that write has committed is the table
     pointed at the new files, so readers see the old rows or the new ones,
-    never a mix.  The old files are left where they are.
+    never a mix, and the table exists at every moment.  The old files are
+    left where they are.
     """
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} must be an external table: dropping a managed table would delete its files")
+        raise ValueError(f"{table} must be an external table: the files of a managed table belong to the catalog")
     dedupe_stored_readings(spark.table(table)).write.mode("errorifexists").parquet(new_location)
-    # Dropping an external table removes only its catalog entry, not its files.
-    spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=new_location, source="parquet")
+    missing = [f"{c} {t}" for c, t in (("conflict", "BOOLEAN"), ("n_rows", "BIGINT")) if c not in spark.table(table).columns]
+    if missing:  # null in the old files
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.cells import is_number, parse_day_first
 from gaugeworks.operators.series import (
     SERIES_COLUMNS,
     UNIT,
@@ -49,7 +50,6 @@ READING_COLUMNS = [
 ]
 
 # Failure reasons, in the order they are checked; the first that applies wins.
-PAGE_REASONS = ["fetch", "no_table", "bad_width", "bad_number"]
 ROW_REASONS = ["fetch", "bad_number"]
 
 
@@ -60,7 +60,7 @@ class Collected:
     Both are lazy.  ``readings`` is a single pass: failures are decided by
     window aggregates over the unit (the partitioning the rows already
     have), so no failure list is joined back.  ``failures`` is a separate
-    aggregation, computed only when used.
+    pass of its own, run only when used.
     """
 
     readings: DataFrame
@@ -94,11 +94,6 @@ def _unit_known():
     return F.col("poll_id").isNotNull() & F.col("station_id").isNotNull()
 
 
-def landed_units(rows: DataFrame) -> DataFrame:
-    """Landed cells, copies removed, hash-partitioned by unit (still raw text)."""
-    return rows.select(*SERIES_COLUMNS).filter(_unit_known()).repartition(*UNIT).distinct()
-
-
 def collect_rows(rows: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
     """Collect exports landed as cells (one row per table row).
 
@@ -166,12 +161,11 @@ def parse_unit_pages(pages: DataFrame) -> DataFrame:
 
 def page_checks() -> dict[str, Column]:
     """Per-page flags whose maximum over a unit decides the page failures."""
-    is_export = F.col("metric").isin("level", "rain")
     return {
         "level_ok": (F.col("metric") == "level") & F.col("usable"),
         "rain_ok": (F.col("metric") == "rain") & F.col("usable"),
-        "no_table": is_export & F.col("usable") & F.col("width").isNull(),
-        "bad_width": is_export & F.col("usable") & F.coalesce(F.col("width") != 3, F.lit(False)),
+        "no_table": F.col("usable") & F.col("width").isNull(),
+        "bad_width": F.col("usable") & F.coalesce(F.col("width") != 3, F.lit(False)),
     }
 
 
@@ -186,14 +180,19 @@ def _page_reason() -> Column:
 def with_page_reason(parsed: DataFrame) -> DataFrame:
     """Parsed rows with ``page_reason``: the unit's page failure, null when sound.
 
-    The checks are window aggregates over the unit.  Filters on other
-    columns cannot pass a window, so every branch that reads this output
-    shares the one shuffle (and the one parse) below it.
+    A unit's page of a metric is the first landed one that is usable; further
+    ones are no longer ``usable``, so that no row is collected twice.  All
+    checks are window aggregates over the unit, on the partitioning that the
+    rows already have.
     """
     w = _unit_window()
+    of = {m: F.min(F.when((F.col("metric") == m) & F.col("usable"), F.col("page_id"))).over(w) for m in ("level", "rain")}
+    first = F.when(F.col("metric") == "level", F.col("first_level")).when(F.col("metric") == "rain", F.col("first_rain"))
+    parsed = parsed.withColumns({f"first_{m}": page for m, page in of.items()})
+    parsed = parsed.withColumn("usable", F.col("usable") & F.coalesce(F.col("page_id") == first, F.lit(False)))
     checks = page_checks()
     flagged = parsed.withColumns({name: F.max(expr).over(w) for name, expr in checks.items()})
-    return flagged.withColumn("page_reason", _page_reason()).drop(*checks)
+    return flagged.withColumn("page_reason", _page_reason()).drop(*checks, "first_level", "first_rain")
 
 
 def bind_page_rows(parsed: DataFrame) -> DataFrame:
@@ -213,24 +212,48 @@ def bind_page_rows(parsed: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def page_outcomes(pages: DataFrame, thousands: str = ",", decimal: str = ".") -> DataFrame:
+    """What became of each landed unit: ``reason`` (null when collected) and ``n_rows``.
+
+    One pass over the pages.  A failed page reason stands on a row of its own
+    beside the unit's readings, so nothing is read again to find it.
+    """
+    flagged = with_page_reason(parse_unit_pages(pages))
+    # Rows without a reading stay as empty ones, so that every landed unit has an outcome.
+    read = F.col("page_reason").isNull() & F.col("usable") & F.col("row_no").isNotNull()
+    cell = lambda k: F.when(read, F.get("cells", k))
+    rows = flagged.select(
+        *UNIT,
+        F.when(read, F.col("metric")).alias("metric"),
+        F.when(read, F.col("row_no")).alias("row_no"),
+        cell(0).alias("station_code"),
+        cell(1).alias("ts_text"),
+        cell(2).alias("value_text"),
+        "page_reason",
+    )
+    rows = normalize_cells(rows.distinct(), thousands, decimal)
+    complete = F.col("station_code").isNotNull() & F.col("ts_text").isNotNull() & F.col("value_text").isNotNull()
+    values = lambda m: F.collect_list(F.when(complete & (F.col("metric") == m), F.col("value_text"))).alias(m)
+    times = rows.groupBy(*UNIT, "ts_text").agg(values("level"), values("rain"), F.max("page_reason").alias("page_reason"))
+    kept = parse_day_first(F.col("ts_text")).isNotNull() & (F.size("level") > 0)
+    times = times.withColumn("n", F.when(kept, F.size("level") * F.greatest(F.lit(1), F.size("rain"))).otherwise(0))
+    times = times.withColumn("bad", F.coalesce(kept, F.lit(False)) & F.exists(F.concat("level", "rain"), lambda v: ~is_number(v)))
+    unit = times.groupBy(*UNIT).agg(F.max("page_reason").alias("page"), F.max("bad").alias("bad"), F.sum("n").alias("n"))
+    reason = F.coalesce(F.col("page"), F.when(F.col("bad"), F.lit("bad_number")))
+    return unit.select(*UNIT, reason.alias("reason"), F.when(reason.isNull(), F.col("n")).otherwise(0).alias("n_rows"))
+
+
 def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> Collected:
     """Collect exports landed as HTML pages: the collector's main run.
 
-    Page bodies are parsed once on executors and shuffled by unit once; the
-    page checks and the bad-number check are window aggregates over the
-    unit, so the readings are a single pass.  A caller that also uses the
-    failures runs a second, column-pruned pass.
+    Page bodies are parsed once and the rows shuffled by unit once; the page
+    checks and the bad-number check are window aggregates over the unit.  The
+    failures alone are a pass of the same kind (see :func:`page_outcomes`).
     """
-    flagged = with_page_reason(parse_unit_pages(pages))
-    sound = flagged.filter(F.col("page_reason").isNull()).drop("page_reason")
+    sound = with_page_reason(parse_unit_pages(pages)).filter(F.col("page_reason").isNull()).drop("page_reason")
     series = normalize_cells(bind_page_rows(sound).drop("page_id"), thousands, decimal)
     measured = _flag_numbers(measure_series(series))
-    page_failed = (
-        flagged.filter(F.col("page_reason").isNotNull())
-        .select(*UNIT, F.col("page_reason").alias("reason"))
-        .distinct()
-    )
-    failures = first_reason(page_failed, _bad_number(measured), order=PAGE_REASONS)
+    failures = page_outcomes(pages, thousands, decimal).filter(F.col("reason").isNotNull()).select(*UNIT, "reason")
     return Collected(_named(measured, stations), failures)
 
 

@@ -11,32 +11,24 @@ from gaugeworks.plans.planning import expected_units
 REASONS = ["fetch", "no_table", "bad_width", "bad_number"]
 
 
-def run_report(
-    poll_runs: DataFrame, stations: DataFrame, pages: DataFrame, readings: DataFrame, failures: DataFrame
-) -> DataFrame:
+def run_report(poll_runs: DataFrame, stations: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per expected unit of each HTML poll: status, reason and readings given.
 
-    A unit with no landed page failed with ``fetch``; otherwise the
-    collection's failure reason decides.  Landed units nobody expected are
-    ignored.  All inputs are joined by unit; the per-unit counts are
-    partial aggregations.
+    ``outcomes`` has a row per landed unit (see
+    :func:`gaugeworks.plans.collect.page_outcomes`).  An expected unit
+    without one has no landed page and failed with ``fetch``.  Landed units
+    nobody expected are ignored.
     """
-    html = poll_runs.filter(F.col("channel") == "html")
-    expected = expected_units(html, stations)
-    landed = pages.select(*UNIT).distinct().withColumn("landed", F.lit(True))
-    counts = readings.groupBy(*UNIT).agg(F.count(F.lit(1)).alias("n"))
-    joined = (
-        expected.join(landed, UNIT, "left")
-        .join(failures.select(*UNIT, "reason"), UNIT, "left")
-        .join(counts, UNIT, "left")
-    )
+    expected = expected_units(poll_runs.filter(F.col("channel") == "html"), stations)
+    known = outcomes.withColumn("landed", F.lit(True))
+    joined = expected.join(known, UNIT, "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("landed").isNull(), F.lit("fetch")))
     return joined.select(
         *UNIT,
         "station_name",
         F.when(reason.isNull(), "ok").otherwise("failed").alias("status"),
         reason.alias("reason"),
-        F.when(reason.isNull(), F.coalesce(F.col("n"), F.lit(0))).otherwise(0).cast("bigint").alias("n_rows"),
+        F.when(reason.isNull(), F.col("n_rows")).otherwise(0).cast("bigint").alias("n_rows"),
     )
 
 

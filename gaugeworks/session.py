@@ -30,19 +30,3 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any.
-
-    A folder named only in the configuration is registered with the
-    context so that ``checkpoint()`` can use it.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        spark.sparkContext.setCheckpointDir(named)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-

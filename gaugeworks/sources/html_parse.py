@@ -6,9 +6,10 @@ behaves like a browser-grade table reader for the markup exports use:
 * tag and attribute case, unclosed ``td``/``th``/``tr`` and entities do not
   matter; tags inside a cell contribute their text; ``br`` is white space;
 * the table used is the first one that holds text and is not hidden with
-  ``display:none``; tables nested inside it are ignored;
+  ``display:none``; tables nested inside it are ignored.  A table that only
+  lays out others holds no text of its own, so the first inner one counts;
 * ``thead`` rows, or else the leading rows made only of ``th`` cells, are
-  headers; ``tfoot`` rows are data;
+  headers; ``tfoot`` rows are data; a row without cells is no row;
 * ``rowspan`` and ``colspan`` repeat the cell text into the spanned slots;
 * cell text is trimmed and inner white space (no-break spaces included)
   becomes one space.
@@ -32,6 +33,7 @@ _TOKENS = re.compile(
     r"|<![^>]*>?"
     r"|<\?[^>]*>?"
     r"|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r"|</?[a-zA-Z][^>]*>?"
     r"|<"
     r"|[^<]+",
@@ -42,6 +44,8 @@ _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
+# How much of a table a tag encloses; what stands inside cells has no entry.
+_LEVEL = {"td": 1, "th": 1, "tr": 2, "thead": 3, "tbody": 3, "tfoot": 3, "table": 4}
 
 
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -87,6 +91,7 @@ class _Table:
     section: str | None = None
     row: _Row | None = None
     cell: _Cell | None = None
+    inner: _Table | None = None
 
     def close_cell(self) -> None:
         self.cell = None
@@ -167,11 +172,16 @@ class _TableReader:
             else:
                 self.handle_starttag(name, _attrs(rest))
 
-    def close(self) -> None:
-        return None
-
     # -- element handling -------------------------------------------------
+    def _ends_hidden(self, tag: str, starts: bool) -> bool:
+        """A table tag ends an unclosed hidden element that it cannot stand in."""
+        if not self.tables or "table" in self.hidden_stack or (starts and tag == "table"):
+            return False
+        return _LEVEL.get(tag, 0) >= max(1, _LEVEL.get(self.hidden_stack[0], 0) + (not starts))
+
     def handle_starttag(self, tag, attrs):
+        if self.hidden_stack and self._ends_hidden(tag, True):
+            self.hidden_stack.clear()
         if self.hidden_stack:
             if tag not in _VOID:
                 self.hidden_stack.append(tag)
@@ -179,11 +189,8 @@ class _TableReader:
         hidden = _is_hidden(attrs)
         if tag == "table":
             outer = self.tables[-1] if self.tables else None
-            nested = outer is not None
-            self.tables.append(_Table(hidden=hidden, nested=nested))
-            if hidden:
-                # The hidden table is still tracked so its end tag closes it.
-                pass
+            # A hidden table is tracked too, so that its end tag closes it.
+            self.tables.append(_Table(hidden=hidden or (outer is not None and outer.hidden), nested=outer is not None))
             return
         if hidden and tag not in _VOID:
             self.hidden_stack.append(tag)
@@ -212,6 +219,8 @@ class _TableReader:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if self.hidden_stack and tag not in self.hidden_stack and self._ends_hidden(tag, False):
+            self.hidden_stack.clear()
         if self.hidden_stack:
             if tag in self.hidden_stack:
                 while self.hidden_stack and self.hidden_stack.pop() != tag:
@@ -247,30 +256,28 @@ class _TableReader:
         """The innermost open table, unless content belongs to an ignored one."""
         if not self.tables:
             return None
-        table = self.tables[-1]
-        if table.hidden or table.nested:
-            return None
-        return table
+        return None if self.tables[-1].hidden else self.tables[-1]
 
     def _consider(self, table: _Table) -> None:
-        if self.found is None and not table.nested and not table.hidden and table.has_text():
-            self.found = table
+        """Hand a closed table, or else the first inside it, to the one around it."""
+        first = table if not table.hidden and table.has_text() else table.inner
+        if first is None:
+            return
+        if self.tables:
+            self.tables[-1].inner = self.tables[-1].inner or first
+        else:
+            self.found = first
             raise _Found()
 
     def finish(self) -> _Table | None:
-        try:
-            self.close()
-        except _Found:
-            return self.found
         # Tables left open at the end of the page are closed innermost first.
         while self.tables and self.found is None:
             table = self.tables.pop()
             table.close_row()
-            if not self.tables:
-                try:
-                    self._consider(table)
-                except _Found:
-                    break
+            try:
+                self._consider(table)
+            except _Found:
+                break
         return self.found
 
 
@@ -313,67 +320,8 @@ def _expand(rows: list[_Row]) -> list[tuple[bool, list[tuple[str, bool]]]]:
     return out
 
 
-# Fast path for plain tables: the first table region, its rows and cells.
-_FIRST_TABLE = re.compile(r"<table\b([^>]*)>(.*?)</table\s*>", re.S | re.I)
-_RAW_TEXT = re.compile(r"<!--|<script|<style|<textarea|<title|<xmp|<plaintext", re.I)
-_HIDING = re.compile(r"display|hidden", re.I)
-_NOT_PLAIN_BODY = re.compile(
-    r"span|display|hidden|<table|<!|<script|<style|<textarea|<thead|<tfoot|<title|<caption", re.I
-)
-_FIRST_ROW = re.compile(r"<tr\b", re.I)
-_ROW_SPLIT = re.compile(r"<tr\b[^>]*>", re.I)
-_CELL = re.compile(r"<t([dh])\b[^>]*>(.*?)(?=<t[dh]\b|</t[dh]\s*>|</tr\s*>|$)", re.S | re.I)
-_BR = re.compile(r"<br\b[^>]*>", re.I)
-_ANY_TAG = re.compile(r"</?[a-zA-Z][^>]*>")
-
-
-def _plain_table(page: str) -> ParsedTable | None:
-    """Read a plain first table in bulk; None when the page needs the full reader.
-
-    Plain means: nothing before the page's first ``<table>`` can hide markup
-    (comments, scripts and other raw-text elements), the table is closed,
-    visible, holds text, starts with a row, and has no spans, hidden parts,
-    nested tables, captions or row groups other than ``tbody``.
-    """
-    found = _FIRST_TABLE.search(page)
-    if found is None or _RAW_TEXT.search(page, 0, found.start()) or _HIDING.search(found.group(1)):
-        return None
-    body = found.group(2)
-    first_row = _FIRST_ROW.search(body)
-    if first_row is None or _NOT_PLAIN_BODY.search(body):
-        return None
-    if _ANY_TAG.sub("", body[: first_row.start()]).strip() or "<t" in body[: first_row.start()].lower():
-        return None
-    rows: list[tuple[bool, list[str]]] = []
-    for segment in _ROW_SPLIT.split(body)[1:]:
-        cells = _CELL.findall(segment)
-        if not cells:
-            continue
-        texts = [" ".join(html.unescape(_ANY_TAG.sub("", _BR.sub(" ", inner))).split()) for _, inner in cells]
-        rows.append((all(kind.lower() == "h" for kind, _ in cells), texts))
-    if not any(t for _, texts in rows for t in texts):
-        return None
-    width = max(len(texts) for _, texts in rows)
-    header: list[list[str | None]] = []
-    data: list[list[str | None]] = []
-    leading = True
-    for all_th, texts in rows:
-        leading = leading and all_th
-        if leading:
-            header.append(list(texts))
-        else:
-            data.append(list(texts) + [None] * (width - len(texts)))
-    return ParsedTable(width=width, header=header, data=data)
-
-
 def first_table(page: str) -> ParsedTable | None:
     """Read the first visible table holding text, or None when there is none."""
-    plain = _plain_table(page)
-    return plain if plain is not None else read_table_fully(page)
-
-
-def read_table_fully(page: str) -> ParsedTable | None:
-    """The full reader, for any markup (also the reference for the fast path)."""
     reader = _TableReader()
     try:
         reader.feed(page)
@@ -382,6 +330,7 @@ def read_table_fully(page: str) -> ParsedTable | None:
     table = reader.found if reader.found is not None else reader.finish()
     if table is None:
         return None
+    table.rows = [r for r in table.rows if r.cells]
     expanded = _expand(table.rows)
     width = max((len(cells) for _, cells in expanded), default=0)
     sections = [r.section for r in table.rows] + [None] * (len(expanded) - len(table.rows))

@@ -31,17 +31,13 @@ def usable(status: Column, body: Column) -> Column:
     return F.coalesce((status == 200) & body.isNotNull() & (F.length(body) > 0), F.lit(False))
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores when the landed files give fewer splits.
+def spread_for_parsing(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal pages out to ``partitions`` tasks, by default the session's shuffle partitions.
 
-    Parsing is CPU work in Python workers.  A large landing already has far
-    more input splits than cores and is parsed where it is read; a small
-    one (a few files) is spread round-robin so every core parses.
+    Parsing is CPU work in Python workers, and a few landed files hold many
+    pages, so the pages are dealt out before it whatever their number.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    return pages.repartition(partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _parse_frame(batch: pd.DataFrame, keep: list[str], only_if: str | None) -> pd.DataFrame:

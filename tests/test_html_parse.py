@@ -69,17 +69,21 @@ def test_hidden_cells_are_dropped():
     assert rows(html) == (3, [["1", "2", "3"]])
 
 
-def test_fast_path_matches_full_reader():
-    from gaugeworks.sources.html_parse import _plain_table, read_table_fully
-
-    pages = [
-        PLAIN,
-        "<table><tr><td>1</td><td>a &amp; b</td><td>x<br/>y</td></tr><tr><td>2</td></tr></table>",
-        "<TABLE><TR><TH>a<TH>b<TH>c</TR><TR><TD><B>1</B><TD>2<TD>3</TR></TABLE>",
-        "<table><tr><th>a</th></tr><tr><th>b</th></tr><tr><td>1</td><th>2</th></tr></table>",
-    ]
-    for page in pages:
-        fast = _plain_table(page)
-        full = read_table_fully(page)
-        assert fast is not None
-        assert (fast.width, fast.header, fast.data) == (full.width, full.header, full.data)
+def test_hidden_parts_around_and_inside_the_table():
+    assert rows('<div style="display:none">' + PLAIN.replace("1.63", "9") + "</div>" + PLAIN) == rows(PLAIN)
+    unclosed = "<table><tr><td>1<td style='display:none'>x<td>2<td>3</tr><tr><td>4<td>5<td hidden>y</tr><tr><td>6</table>"
+    assert rows(unclosed) == (3, [["1", "2", "3"], ["4", "5", None], ["6", None, None]])
+    row = "<table><tr hidden><td>a<td>b<tr><td>1<td><div hidden>x</td><td>2</table>"
+    assert rows(row) == (3, [["1", "", "2"]])
+
+
+def test_rows_without_cells_are_no_rows():
+    assert rows(PLAIN.replace("<table>", "<table><tr></tr>").replace("</tr><tr>", "</tr><tr></tr><tr>")) == rows(PLAIN)
+
+
+def test_layout_table_gives_way_to_the_first_inner_table_with_text():
+    assert rows("<table><tr><td><table></table>" + PLAIN + "</td><td><table><tr><td>z</table></td></tr></table>") == rows(PLAIN)
+
+
+def test_greater_sign_in_an_attribute():
+    assert rows('<table><tr><td title="a>b">7<td title=\'>\'>8</table>') == (2, [["7", "8"]])
