@@ -12,7 +12,9 @@ the trees learn what such data looks like when a check cannot help.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,13 @@ from gaugeworks.llm.words import text_bytes
 KINDS = ("email", "ip", "card", "phone")
 ROWS_AT_ONCE = 1000
 
+#: Runs that may start an address are taken whole, so each is read once however
+#: long it is; only those that go on to fill the group ``rest`` count.
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
-    "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++(?P<rest>(?:\.[0-9]+){3})?"),
+    "card": re.compile(r"[0-9](?P<rest>(?:[\x20-]?[0-9])++)"),
+    "phone": re.compile(r"\+[0-9](?P<rest>[\x20().0-9-]+[0-9])"),
 }
 LOOSE = {
     "email": re.compile(r"[\w.%+-]{1,64} ?(?:@|[(\[]at[)\]]) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}"),
@@ -68,7 +72,7 @@ def strict_spans(text: str) -> list[Span]:
     for k, kind in enumerate(KINDS):
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
-        spans += [(m.start(), k, m.end()) for m in STRICT[kind].finditer(text) if _valid(kind, m[0])]
+        spans += [(m.start(), k, m.end()) for m in STRICT[kind].finditer(text) if m["rest"] and _valid(kind, m[0])]
     return sorted(spans)
 
 
@@ -105,8 +109,22 @@ def span_features(text: str, span: Span) -> list[float]:
     ]
 
 
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(a < span[2] and span[0] < b for a, _, b in others)
+class _Covered:
+    """Tells whether a span overlaps one of ``spans``, which come in order of their start."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts = [s[0] for s in spans]
+        self.ends = list(accumulate((s[2] for s in spans), max))
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[0]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that overlaps none so far."""
+        at = bisect_left(self.starts, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[2])
 
 
 def fit_spans(docs: DataFrame, sample_docs: int = 4000) -> BoostedTrees | None:
@@ -120,9 +138,9 @@ def fit_spans(docs: DataFrame, sample_docs: int = 4000) -> BoostedTrees | None:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 spans = loose_spans(text or "")
-                strict = strict_spans(text) if spans else []
+                strict = _Covered(strict_spans(text) if spans else [])
                 # A text of nothing but numbers counts by a fixed number of its candidates.
-                rows += [(key, s[0], float(_overlaps(s, strict)), span_features(text, s)) for s in spans[:: 1 + len(spans) // 50]]
+                rows += [(key, s[0], float(strict.overlaps(s)), span_features(text, s)) for s in spans[:: 1 + len(spans) // 50]]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "start", "on", "x"), r, strict=True)) for r in rows],
                 pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("on", pa.float64()), ("x", pa.list_(pa.float64()))]),
@@ -144,14 +162,17 @@ def all_spans(text: str, model: BoostedTrees | None, least_probability: float) -
     always stay.
     """
     strict = strict_spans(text)
-    open_spans = [s for s in loose_spans(text) if not _overlaps(s, strict)] if model else []
+    covered = _Covered(strict)
+    open_spans = [s for s in loose_spans(text) if not covered.overlaps(s)] if model else []
     if not open_spans:
         return strict, strict
     chance = model.probability(np.array([span_features(text, s) for s in open_spans]))
     taken: list[Span] = []
+    covered = _Covered([])
     for p, span in sorted(zip((-chance).tolist(), open_spans, strict=True)):
-        if -p >= least_probability and not _overlaps(span, taken):
+        if -p >= least_probability and not covered.overlaps(span):
             taken.append(span)
+            covered.add(span)
     return strict, sorted(strict + taken)
 
 

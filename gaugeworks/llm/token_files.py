@@ -141,7 +141,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         files.mapInArrow(documents, "part int, number int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint"), "token-rows"
     )
     sizes = rows.groupBy("part", "number").agg(F.sum("n_tokens").alias("size"))
-    # A row per block, thousands of documents each, is all that one task orders.
-    before = F.coalesce(F.sum("size").over(Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("part", "number", before.alias("before"))
+    before = lambda order: F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Only the parts, one per task that wrote, are ordered in one place.
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", before(Window.orderBy("part")).alias("earlier"))
+    blocks = sizes.select("part", "number", before(Window.partitionBy("part").orderBy("number")).alias("before"))
+    starts = blocks.join(parts, "part").select("part", "number", (F.col("earlier") + F.col("before")).alias("before"))
     return rows.join(starts, ["part", "number"]).select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")

@@ -1,8 +1,9 @@
 """Quality rules and personal data on texts made up for the test."""
 
 import random
+import re
 
-from gaugeworks.llm.personal_data import find_personal_data, fit_spans, redacted
+from gaugeworks.llm.personal_data import KINDS, all_spans, find_personal_data, fit_spans, redacted, strict_spans
 from gaugeworks.llm.quality_rules import fit_quality, quality_rules
 
 
@@ -57,3 +58,22 @@ def test_trees_find_numbers_that_checks_miss(spark):
     asked = [f"{sentences(rng, 8)} {number()} {sentences(rng, 5)}" for _ in range(50)]
     found = find_personal_data(spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string"), model).collect()
     assert sum(bool(r.spans) and not r.base_spans for r in found) >= 45
+
+
+def test_strict_spans_equal_plain_patterns():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    }
+    rng = random.Random(8)
+    for _ in range(5000):
+        text = "".join(rng.choice("a12.-@ +_(") for _ in range(rng.randrange(40)))
+        for kind, pattern in plain.items():
+            wanted = [m.span() for m in re.finditer(pattern, text) if kind == "email" or all(int(p) <= 255 for p in m[0].split("."))]
+            assert [(a, b) for a, k, b in strict_spans(text) if KINDS[k] == kind] == wanted, text
+
+
+def test_long_runs_without_personal_data():
+    """Each would take hours if every place in a run were tried anew."""
+    for text in ("a" * 500_000 + "@", "1" * 500_000, "1." * 250_000):
+        assert [s for s in all_spans(text, None, 0.9)[0] if s[1] != 1] == []
