@@ -144,23 +144,34 @@ def level_exceedance_quantiles(stored: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def consecutive_pairs(times: DataFrame, key: str = "station_name", ts: str = "observed_at") -> DataFrame:
+def consecutive_pairs(times: DataFrame, key: str = "station_name", ts: str = "observed_at", carry: tuple[str, ...] = ()) -> DataFrame:
     """Each distinct time with the previous distinct time of its key.
 
     Computed per (key, day) with ``lag``; the first time of a day takes the
     last time of the key's previous day with data, found on a one-row-per-day
     summary.  Returns ``key, prev_at, ts`` for every time that has a
-    predecessor.
+    predecessor, and for each column of ``carry`` (one value per time) its
+    value and, as ``prev_<column>``, the one before.
     """
-    distinct = times.select(key, ts).distinct().withColumn("day", day_of(F.col(ts)))
+    distinct = times.select(key, ts, *carry).distinct().withColumn("day", day_of(F.col(ts)))
     in_day = Window.partitionBy(key, "day").orderBy(ts)
-    local = distinct.select(key, F.lag(ts).over(in_day).alias("prev_at"), ts).filter(F.col("prev_at").isNotNull())
-    days = distinct.groupBy(key, "day").agg(F.min(ts).alias("first_at"), F.max(ts).alias("last_at"))
+    earlier = [F.lag(c).over(in_day).alias(f"prev_{c}") for c in carry]
+    local = distinct.select(key, F.lag(ts).over(in_day).alias("prev_at"), ts, *carry, *earlier)
+    days = distinct.groupBy(key, "day").agg(
+        F.min(ts).alias("first_at"),
+        F.max(ts).alias("last_at"),
+        *(F.min_by(c, ts).alias(f"first_{c}") for c in carry),
+        *(F.max_by(c, ts).alias(f"last_{c}") for c in carry),
+    )
     by_day = Window.partitionBy(key).orderBy("day")
-    boundary = days.select(key, F.lag("last_at").over(by_day).alias("prev_at"), F.col("first_at").alias(ts)).filter(
-        F.col("prev_at").isNotNull()
+    boundary = days.select(
+        key,
+        F.lag("last_at").over(by_day).alias("prev_at"),
+        F.col("first_at").alias(ts),
+        *(F.col(f"first_{c}").alias(c) for c in carry),
+        *(F.lag(f"last_{c}").over(by_day).alias(f"prev_{c}") for c in carry),
     )
-    return local.unionByName(boundary)
+    return local.unionByName(boundary).filter(F.col("prev_at").isNotNull())
 
 
 def station_gaps(stored: DataFrame, stations: DataFrame, default_minutes: int = 60) -> DataFrame:
@@ -345,18 +356,13 @@ def level_rate_alerts(stored: DataFrame, max_rate: float = 0.5) -> DataFrame:
 
     Flags sensor jumps before they spread into rollups.  Consecutive times
     come from :func:`consecutive_pairs` (per station and day, stitched at
-    midnight), and both ends' levels are joined back by key.
+    midnight), which carries the levels along.
     """
-    readings = agreed_readings(stored).select(*KEY, "level_m")
-    pairs = consecutive_pairs(readings)
-    earlier = readings.select(
-        "station_name", F.col("observed_at").alias("prev_at"), F.col("level_m").alias("prev_level")
-    )
-    joined = pairs.join(earlier, ["station_name", "prev_at"]).join(readings, KEY)
+    pairs = consecutive_pairs(agreed_readings(stored), carry=("level_m",))
     hours = seconds_between(F.col("prev_at"), F.col("observed_at")) / 3600.0
-    rate = (F.col("level_m") - F.col("prev_level")) / hours
-    return joined.select(
-        "station_name", "prev_at", "observed_at", "prev_level", "level_m", rate.alias("rate_m_per_h")
+    rate = (F.col("level_m") - F.col("prev_level_m")) / hours
+    return pairs.select(
+        "station_name", "prev_at", "observed_at", F.col("prev_level_m").alias("prev_level"), "level_m", rate.alias("rate_m_per_h")
     ).filter(F.abs(F.col("rate_m_per_h")) > max_rate)
 
 

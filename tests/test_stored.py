@@ -8,7 +8,7 @@ import math
 
 import compare
 from gaugeworks import jobs
-from gaugeworks.operators.stored import rain_events, station_gaps
+from gaugeworks.operators.stored import level_rate_alerts, rain_events, station_gaps
 from gaugeworks.operators.stored_sql import DEDUPE_STORED_READINGS_SQL
 from gaugeworks.sources.tables import READINGS_SCHEMA, STATIONS_SCHEMA
 
@@ -48,6 +48,14 @@ def test_station_gaps_across_days(spark):
     assert got == [("F", ts(1, 0), ts(1, 0, 16), 2), ("S", ts(1, 23), ts(2, 2), 2)]
 
 
+def test_level_rate_alerts_within_and_across_days(spark):
+    levels = [(ts(1, 22), 1.0), (ts(1, 23), 1.5), (ts(2, 1), 3.5), (ts(2, 1, 30), 3.2), (ts(2, 2), 4.0), (ts(2, 2), 4.5), (ts(2, 2, 30), 3.6)]
+    stored = spark.createDataFrame([("S", at, level, None) for at, level in levels] + [("T", ts(2, 0), 9.0, None)], READINGS_SCHEMA)
+    got = sorted((r.prev_at, r.observed_at, r.prev_level, r.level_m, round(r.rate_m_per_h, 6)) for r in level_rate_alerts(stored).collect())
+    # Exactly 0.5 m/h is no alert, and the time with two levels is passed over.
+    assert got == [(ts(1, 23), ts(2, 1), 1.5, 3.5, 1.0), (ts(2, 1), ts(2, 1, 30), 3.5, 3.2, -0.6)]
+
+
 def test_exceedance_quantiles_within_rank_band(spark, small_tables):
     got = {r.station_name: r for r in jobs.level_exceedance_quantiles(spark, small_tables).collect()}
     con = compare.duck_connection(small_tables)
