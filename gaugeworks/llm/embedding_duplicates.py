@@ -58,23 +58,30 @@ def _classes(links: np.ndarray, queries: np.ndarray, base: np.ndarray) -> tuple[
         q, b = new_q, new_b
 
 
-def _match(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Partners and class of the vectors that meet in each part of a cell."""
+def _match(batches: Iterator[pa.RecordBatch], cosine: float, rows: int) -> Iterator[pa.RecordBatch]:
+    """Partners and class of the vectors that meet in each part of a cell.
+
+    At most ``rows`` vectors look up partners at a time, as full cells around
+    a small one may send it very many.
+    """
     for group in sorted_groups(batches, ["cell", "part", "block"]):
         base, queries = group.filter(group["indexed"]), group.filter(pc.invert(group["indexed"]))
         if not base.num_rows or not queries.num_rows:
             continue
-        ids, own = base["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        links = _unit(queries["key"].to_pylist()) @ _unit(base["key"].to_pylist()).T >= cosine
-        links &= own[:, None] != ids[None, :]
-        hit = links.any(axis=1)
-        if hit.any():
-            links, own = links[hit], own[hit]
-            q, b = _classes(links, own, ids)
-            some = links.any(axis=0)
-            partners = np.concatenate([links @ base["copies"].to_numpy(), np.zeros(some.sum(), np.int64)])
-            columns = [np.concatenate([own, ids[some]]), partners, np.concatenate([q, b[some]])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["vec_id", "partners", "root"])
+        ids, copies, points = base["vec_id"].to_numpy(), base["copies"].to_numpy(), _unit(base["key"].to_pylist())
+        for at in range(0, queries.num_rows, rows):
+            asking = queries.slice(at, rows)
+            own = asking["vec_id"].to_numpy()
+            links = _unit(asking["key"].to_pylist()) @ points.T >= cosine
+            links &= own[:, None] != ids[None, :]
+            hit = links.any(axis=1)
+            if hit.any():
+                links, own = links[hit], own[hit]
+                q, b = _classes(links, own, ids)
+                some = links.any(axis=0)
+                partners = np.concatenate([links @ copies, np.zeros(some.sum(), np.int64)])
+                columns = [np.concatenate([own, ids[some]]), partners, np.concatenate([q, b[some]])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["vec_id", "partners", "root"])
 
 
 def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999) -> DataFrame:
@@ -152,7 +159,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float
     groups = ["cell", "part", "block"]
     met = single.mapInArrow(meet, "cell bigint, part bigint, block bigint, indexed boolean, key binary, vec_id bigint, copies bigint")
     found = stored(
-        met.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(lambda b: _match(b, cosine), "vec_id bigint, partners bigint, root bigint"),
+        met.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(lambda b: _match(b, cosine, PART_ROWS), "vec_id bigint, partners bigint, root bigint"),
         "vector-links",
     )
     classes = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

@@ -24,6 +24,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
+#: Compressed bytes unpacked at a time; what lies behind a member is not copied for it.
+UNPACK_BYTES = 1 << 16
 #: Field for the size of the full payload, which a revisit record leaves out.
 PAYLOAD_BYTES = "X-Payload-Bytes"
 
@@ -91,6 +93,11 @@ class Record:
     problem: str | None = None
 
 
+def _number(text: str | None) -> int | None:
+    """The value of a size field, or None if damage left no plain number."""
+    return int(text) if text and re.fullmatch("[0-9]{1,18}", text) else None
+
+
 def _record(data: bytes, at: int) -> Record:
     """The record that starts at ``at``; with a ``problem`` if it is not whole."""
     found = Record(at, 0)
@@ -102,11 +109,11 @@ def _record(data: bytes, at: int) -> Record:
     for line in data[version.end() : stop].decode("utf-8", "replace").split("\r\n"):
         name, _, value = line.partition(":")
         found.fields[name.strip().lower()] = value.strip()
-    size = found.fields.get("content-length", "")
-    if not size.isascii() or not size.isdigit():
+    size = _number(found.fields.get("content-length"))
+    if size is None:
         found.problem = "no length"
         return found
-    start, stop = stop + 4, stop + 4 + int(size)
+    start, stop = stop + 4, stop + 4 + size
     found.payload, found.length = data[start:stop], stop + 4 - at
     if data[stop : stop + 4] != END:
         found.problem = "wrong length"
@@ -119,12 +126,16 @@ def _record(data: bytes, at: int) -> Record:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content and end of the compressed member at ``at``, if it is whole."""
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(data[at:])
-    except zlib.error:
-        return None
-    return (content, len(data) - len(unpack.unused_data)) if unpack.eof else None
+    unpack, parts = zlib.decompressobj(31), []
+    for begin in range(at, len(data), UNPACK_BYTES):
+        packed = data[begin : begin + UNPACK_BYTES]
+        try:
+            parts.append(unpack.decompress(packed))
+        except zlib.error:
+            return None
+        if unpack.eof:
+            return b"".join(parts), begin + len(packed) - len(unpack.unused_data)
+    return None
 
 
 def read_archive(data: bytes) -> Iterator[Record]:
@@ -174,7 +185,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 rows: list[tuple] = []
                 for r in read_archive(content.as_buffer().to_pybytes()):
                     get = r.fields.get
-                    size = None if r.problem else int(get(PAYLOAD_BYTES.lower()) or len(r.payload))
+                    full = _number(get(PAYLOAD_BYTES.lower()))
+                    size = None if r.problem else len(r.payload) if full is None else full
                     digest = (get("warc-payload-digest") or "").removeprefix("sha1:") or None
                     payload = r.payload if with_payload and not r.problem else None
                     rows.append((name, r.offset, r.length, get("warc-type"), get("warc-record-id"), get("warc-target-uri"), get("warc-refers-to"), digest, size, payload, r.problem))

@@ -29,6 +29,17 @@ def test_compressed_members_behind_damage_are_recovered():
     assert (found[1].offset, found[1].length) == (len(members[0]), len(broken))
 
 
+def test_members_longer_than_one_read_and_damaged_sizes(spark):
+    long = gzip.compress(record(1, bytes(range(256)) * 4000), 0)
+    assert [(r.offset, r.length, r.problem) for r in read_archive(long + long)] == [(0, len(long), None), (len(long), len(long), None)]
+    path = shared_folder(spark, "archive-test")
+    odd = record(1, b"one").replace(b"Content-Length", b"X-Payload-Bytes: 3?\r\nContent-Length").decode()
+    texts = [odd, record(2, b"two", "9" * 5000).decode(), record(3, b"three").decode()]
+    spark.createDataFrame([("".join(texts),)], "value string").write.option("lineSep", "\n").text(path)
+    found = [(r.record_id, r.payload_bytes, r.problem) for r in read_archives(spark, path).where("record_id is not null or problem = 'no length'").collect()]
+    assert found == [("<urn:page:1>", 3, None), (None, None, "no length"), ("<urn:page:3>", 5, None)]
+
+
 def test_pages_round_trip(spark):
     rows = [(1, "u", "same"), (2, "u\r\nX: y", "same"), (3, None, None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n é"), (None, "u", "left out")]
     path = shared_folder(spark, "archive-test")
