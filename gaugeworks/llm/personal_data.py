@@ -3,14 +3,17 @@
 Strict patterns with their checks (octets, check digits, number of digits)
 always count.  Loose generators propose further, possibly overlapping spans:
 addresses written out, numbers without a plus sign or with other separators.
-Trees judge each by its format and its surroundings.  They are fitted to the
-loose candidates of a sample of the documents; those on a strict span are
-the positive ones.  The features leave out what the strict checks test, so
+Trees judge each by its format and its surroundings.  They are fitted to a
+sample of the documents: positive are candidates on a strict span, and strict
+spans rewritten in the ways that only the loose generators find; negative are
+candidates whose format rules them out.  Others may well be personal data, so
+they teach nothing.  The features leave out what the strict checks test, so
 the trees learn what such data looks like when a check cannot help.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -37,12 +40,22 @@ STRICT = {
     "card": re.compile(r"[0-9](?P<rest>(?:[\x20-]?[0-9])++)"),
     "phone": re.compile(r"\+[0-9](?P<rest>[\x20().0-9-]+[0-9])"),
 }
+#: An address ends at a dot before a space and a capitalized word or a number: there the sentence ends.
 LOOSE = {
-    "email": re.compile(r"[\w.%+-]{1,64} ?(?:@|[(\[]at[)\]]) ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}"),
+    "email": re.compile(
+        r"[\w.%+-]{1,64} ?(?:@|[(\[]at[)\]]) ?[\w-]{1,63}"
+        r"(?:(?!\. (?:[A-Z](?![A-Z])|[0-9])) ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}"
+    ),
     "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./_-]?[0-9]{4}){2}[ ./_-]?[0-9]{1,7}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{3,4}[ ./-][0-9]{3,4}(?![0-9])"),
 }
+#: Ways to write the signs of an address, and what may join the groups of a phone number.
+ADDRESS_SIGNS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" [at] ", "."), ("[at]", "."), (" @ ", "."), (" @", "."))
+PHONE_SIGNS = (" ", "-", ".")
+#: A price, or someone mentioned at the end of a sentence.
+NO_ADDRESS = re.compile(r"[^A-Za-z][0-9]+$| @[\w-]+\. ")
+CONTEXT = 24
 _AT_OR_DIGIT = np.zeros(256, bool)
 _AT_OR_DIGIT[[ord(c) for c in "@([0123456789"]] = True
 
@@ -84,7 +97,7 @@ def loose_spans(text: str) -> list[Span]:
 def span_features(text: str, span: Span) -> list[float]:
     """Format and context of a candidate, without what the strict checks test."""
     start, kind, end = span
-    body, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 24]
+    body, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
     groups = re.findall("[0-9]+", body)
     return [
         kind,
@@ -96,6 +109,7 @@ def span_features(text: str, span: Span) -> list[float]:
         sum(c.isalpha() for c in body),
         body.count(" "),
         body.count("."),
+        body.count(". "),
         body.count("-"),
         body.count("(") + body.count("["),
         float(before[-1:].isalnum()),
@@ -127,32 +141,84 @@ class _Covered:
         self.ends.insert(at, span[2])
 
 
+def _rewritten(kind: str, found: str) -> list[str]:
+    """A strict span in ways of writing that the strict patterns miss."""
+    if kind == "email":
+        name, host = found.split("@")
+        return [name + at + host.replace(".", dot) for at, dot in ADDRESS_SIGNS]
+    if kind == "ip":
+        return [found.replace(".", "[.]")]
+    if kind == "phone":
+        national = re.sub(r"^\+[0-9]{1,3}[ .-]*", "", found)
+        return [found[1:], national, *(sign.join(re.findall("[0-9]+", national)) for sign in PHONE_SIGNS)]
+    return []
+
+
+def _judged(text: str, span: Span, longer: _Covered) -> bool | None:
+    """What the format of a candidate off strict spans tells: None if it may be personal data or not.
+
+    ``longer`` covers the candidates that a phone number cannot be a part of.
+    """
+    start, kind, end = span
+    body = text[start:end]
+    if KINDS[kind] == "card":
+        return _valid("card", body)
+    if KINDS[kind] == "ip":
+        ruled_out = not _valid("ip", body.replace("[.]", "."))
+    elif KINDS[kind] == "email":
+        ruled_out = bool(NO_ADDRESS.search(body))
+    else:
+        groups = re.findall("[0-9]+", body)
+        in_code = re.search("[A-Za-z_]$", text[max(0, start - 1) : start]) or re.match("(?!x[0-9]|ext)[A-Za-z_]", text[end : end + 3])
+        years = all(re.fullmatch("(?:19|20)[0-9]{2}", g) for g in groups)
+        ruled_out = bool(in_code) or years or groups[-1] == "000" or longer.overlaps(span)
+    return False if ruled_out else None
+
+
+def known_spans(text: str) -> list[tuple[bool, str, Span]]:
+    """Candidates known to be personal data or not, each with the text it stands in."""
+    loose, strict = loose_spans(text), strict_spans(text)
+    same_kind = [_Covered([s for s in strict if s[1] == k]) for k in range(len(KINDS))]
+    longer = _Covered(sorted(s for s in loose if KINDS[s[1]] in ("ip", "card")))
+    judged = [(same_kind[s[1]].overlaps(s) or _judged(text, s, longer), text, s) for s in loose]
+    known = [(on, where, s) for on, where, s in judged if on is not None]
+    for start, kind, end in strict:
+        before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+        for other in _rewritten(KINDS[kind], text[start:end]):
+            new = before + other + after
+            found = [(m.start(), kind, m.end()) for m in LOOSE[KINDS[kind]].finditer(new)]
+            known += [(True, new, s) for s in found if s[0] < len(before + other) and s[2] > len(before)]
+    return known
+
+
 def fit_spans(docs: DataFrame, sample_docs: int = 4000) -> BoostedTrees | None:
-    """Fit the trees to the candidates of at most ``sample_docs`` documents
-    (picked by the hash of their doc_id).  Without candidates both on and off
-    strict spans there is nothing to learn, and no model.
+    """Fit the trees to the known candidates of at most ``sample_docs``
+    documents (picked by the hash of their doc_id).  Without any that is
+    personal data there is nothing to learn, and no model.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                spans = loose_spans(text or "")
-                strict = _Covered(strict_spans(text) if spans else [])
+                known = known_spans(text or "")
                 # A text of nothing but numbers counts by a fixed number of its candidates.
-                rows += [(key, s[0], float(strict.overlaps(s)), span_features(text, s)) for s in spans[:: 1 + len(spans) // 50]]
+                few = random.Random(7).sample(known, min(len(known), 50))
+                rows += [(key, float(on), span_features(where, s)) for on, where, s in few]
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("doc_id", "start", "on", "x"), r, strict=True)) for r in rows],
-                pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("on", pa.float64()), ("x", pa.list_(pa.float64()))]),
+                [dict(zip(("doc_id", "on", "x"), r, strict=True)) for r in rows],
+                pa.schema([("doc_id", pa.int64()), ("on", pa.float64()), ("x", pa.list_(pa.float64()))]),
             )
 
     few = with_sampled_ids(docs.select("doc_id", "text"), docs.select("doc_id"), sample_docs)
-    rows = few.mapInArrow(describe, "doc_id bigint, start bigint, on double, x array<double>").toArrow()
+    rows = few.mapInArrow(describe, "doc_id bigint, on double, x array<double>").toArrow()
     rows = sorted(zip(*(c.to_pylist() for c in rows.columns), strict=True))
-    y = np.array([r[2] for r in rows])
-    if len(np.unique(y)) < 2:
+    # Documents alike would put the same candidate of each among the rows kept for calibration.
+    random.Random(7).shuffle(rows)
+    y = np.array([r[1] for r in rows])
+    if not y.any():
         return None
-    return fit_trees(np.array([r[3] for r in rows]), y)
+    return fit_trees(np.array([r[2] for r in rows]), y)
 
 
 def all_spans(text: str, model: BoostedTrees | None, least_probability: float) -> tuple[list[Span], list[Span]]:

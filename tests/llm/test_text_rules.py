@@ -60,6 +60,36 @@ def test_trees_find_numbers_that_checks_miss(spark):
     assert sum(bool(r.spans) and not r.base_spans for r in found) >= 45
 
 
+def test_trees_find_data_common_in_the_fitting_sample(spark):
+    """Most addresses are written out and most phone numbers lack a plus sign; all names and numbers are made up."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("aeioustnrl") for _ in range(6))
+    digits = lambda n: str(rng.randrange(10 ** (n - 1), 10**n))
+    loose = [
+        lambda: f"{word()} [at] {word()} [dot] com",
+        lambda: f"{word()}(at){word()}.org",
+        lambda: f"({digits(3)}) 555-{digits(4)}",
+        lambda: f"{digits(3)}-555-{digits(4)}",
+    ]
+    strict = [lambda: f"{word()}@{word()}.com", lambda: f"+1 ({digits(3)}) 555-{digits(4)}"]
+    other = [
+        lambda: f"{digits(2)} {digits(3)} 000",
+        lambda: f"19{digits(2)} 19{digits(2)} 20{digits(2)}",
+        lambda: f"K{digits(3)}-{digits(3)}-{digits(4)}",
+        lambda: f"{digits(1)} @ {digits(1)}.{digits(2)}",
+    ]
+    inside = lambda made: f"{sentences(rng, 8)} {made()}. The {sentences(rng, 5)}"
+    texts = [inside(rng.choice(rng.choice((loose, loose, loose, strict, other)))) for _ in range(1500)]
+    model = fit_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    for made in loose:
+        asked = [made() for _ in range(50)]
+        hidden = [redacted(text, all_spans(text, model, 0.9)[1]) for text in (f"as {x}. The end" for x in asked)]
+        assert sum(text in ("as [email]. The end", "as [phone]. The end") for text in hidden) >= 45, hidden
+    for made in other:
+        found = [all_spans(inside(made), model, 0.9) for _ in range(50)]
+        assert sum(spans != strict for strict, spans in found) <= 5, made()
+
+
 def test_strict_spans_equal_plain_patterns():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
