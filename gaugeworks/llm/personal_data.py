@@ -191,10 +191,12 @@ def known_spans(text: str) -> list[tuple[bool, str, Span]]:
     return known
 
 
-def fit_spans(docs: DataFrame, sample_docs: int = 4000) -> BoostedTrees | None:
+def fit_spans(docs: DataFrame, sample_docs: int = 4000, candidates_per_doc: int = 50) -> BoostedTrees | None:
     """Fit the trees to the known candidates of at most ``sample_docs``
-    documents (picked by the hash of their doc_id).  Without any that is
-    personal data there is nothing to learn, and no model.
+    documents (picked by the hash of their doc_id), at most
+    ``candidates_per_doc`` of each, drawn evenly, so that a text of nothing
+    but numbers does not outweigh the others.  Without any that is personal
+    data there is nothing to learn, and no model.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +204,7 @@ def fit_spans(docs: DataFrame, sample_docs: int = 4000) -> BoostedTrees | None:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 known = known_spans(text or "")
-                # A text of nothing but numbers counts by a fixed number of its candidates.
-                few = random.Random(7).sample(known, min(len(known), 50))
+                few = random.Random(7).sample(known, min(len(known), candidates_per_doc))
                 rows += [(key, float(on), span_features(where, s)) for on, where, s in few]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "on", "x"), r, strict=True)) for r in rows],

@@ -90,6 +90,15 @@ def test_trees_find_data_common_in_the_fitting_sample(spark):
         assert sum(spans != strict for strict, spans in found) <= 5, made()
 
 
+def test_candidates_per_document_bound_the_fit(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("gaugeworks.llm.personal_data.fit_trees", lambda x, y: sizes.append(len(y)))
+    docs = spark.createDataFrame([(k, "10.0.0.1 " * 200) for k in range(3)], "doc_id bigint, text string")
+    for n in (10, 150):
+        fit_spans(docs, candidates_per_doc=n)
+    assert sizes == [30, 450]
+
+
 def test_strict_spans_equal_plain_patterns():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
