@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm import embedding_duplicates, mixing, ngram_join, personal_data, quality_rules, token_counts, token_files, tree_encoding, web_archive
+from gaugeworks.llm import (
+    embedding_duplicates,
+    fill_in_middle,
+    mixing,
+    ngram_join,
+    personal_data,
+    phrase_fingerprints,
+    quality_rules,
+    token_counts,
+    token_files,
+    tree_encoding,
+    web_archive,
+    whitening,
+)
 from gaugeworks.llm.interim import shared_folder
 from gaugeworks.sources.tables import table_path
 
@@ -84,3 +97,37 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return tree_encoding.encoding_digests(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, one row each.
+
+    ``deviation`` is null where it exceeds a long; :func:`whitening.whiten`
+    gives it in full.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors, components=4)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>")
+    return whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts and digests of every document arranged for filling in its middle."""
+    docs = _table(spark, tables_dir, "documents")
+    return fill_in_middle.fill_in_middle(docs, with_text=False).drop("output")
+
+
+def documents_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited copy, and how alike they are."""
+    return phrase_fingerprints.edit_likeness(_table(spark, tables_dir, "documents"))
