@@ -42,6 +42,11 @@ _TOKENS = re.compile(
 _TAG = re.compile(r"<(/?)\s*([a-zA-Z][-a-zA-Z0-9:]*)(.*?)(/?)>?$", re.S)
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
+_NUMBER = re.compile(r"[ \t\n\f\r]*\+?0*([1-9][0-9]*)")
+# The most rows and columns that a cell may span.
+_MAX_ROWSPAN = 65534
+_MAX_COLSPAN = 1000
+
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
 # How much of a table a tag encloses; what stands inside cells has no entry.
@@ -57,15 +62,23 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
+def _span(attrs: list[tuple[str, str | None]], name: str, limit: int) -> int:
+    """The leading digits of a span as browsers read them: at most ``limit``, 1 if there are none."""
     for key, value in attrs:
-        if key == name and value:
-            digits = "".join(ch for ch in value.strip() if ch.isdigit())
-            if digits:
-                return max(1, int(digits))
+        if key == name and (number := _NUMBER.match(value or "")):
+            digits = number.group(1)
+            return min(limit, int(digits)) if len(digits) < 10 else limit
     return 1
 
 
+def _unescape(text: str) -> str:
+    """``text`` with its entities replaced; as it is if one has more digits than a number may."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return text
+
+
 @dataclass
 class _Cell:
     header: bool
@@ -110,7 +123,7 @@ class _Table:
         self.close_cell()
         if self.row is None:
             self.open_row()
-        self.cell = _Cell(header, _span(attrs, "rowspan"), _span(attrs, "colspan"))
+        self.cell = _Cell(header, _span(attrs, "rowspan", _MAX_ROWSPAN), _span(attrs, "colspan", _MAX_COLSPAN))
         self.row.cells.append(self.cell)
 
     def has_text(self) -> bool:
@@ -135,7 +148,7 @@ def _attrs(text: str) -> list[tuple[str, str | None]]:
     for name, value in _ATTR.findall(text):
         if value[:1] in ("'", '"'):
             value = value[1:-1]
-        out.append((name.lower(), html.unescape(value) if value else (value if value else None)))
+        out.append((name.lower(), _unescape(value) if value else (value if value else None)))
     return out
 
 
@@ -149,7 +162,7 @@ class _TableReader:
         for match in _TOKENS.finditer(page):
             token = match.group(0)
             if token[0] != "<" or token == "<":
-                self.handle_data(html.unescape(token))
+                self.handle_data(_unescape(token))
                 continue
             raw = match.group(1)
             if raw is not None:
@@ -161,7 +174,7 @@ class _TableReader:
                 continue
             tag = _TAG.match(token)
             if tag is None:
-                self.handle_data(html.unescape(token))
+                self.handle_data(_unescape(token))
                 continue
             closing, name, rest, selfclose = tag.groups()
             name = name.lower()
@@ -282,7 +295,11 @@ class _TableReader:
 
 
 def _expand(rows: list[_Row]) -> list[tuple[bool, list[tuple[str, bool]]]]:
-    """Apply rowspan and colspan; return (all_th, [(text, is_th)]) per row."""
+    """Apply rowspan and colspan; return (all_th, [(text, is_th)]) per row.
+
+    A span makes no row longer than the widest span allowed, and ends with
+    the table's last row.
+    """
     pending: dict[int, list] = {}  # column -> [text, is_th, rows left]
     out = []
 
@@ -302,7 +319,7 @@ def _expand(rows: list[_Row]) -> list[tuple[bool, list[tuple[str, bool]]]]:
                 take_pending(col, cells)
                 col += 1
             text = cell.text()
-            for _ in range(cell.colspan):
+            for _ in range(min(cell.colspan, max(1, _MAX_COLSPAN - col))):
                 cells.append((text, cell.header))
                 if cell.rowspan > 1:
                     pending[col] = [text, cell.header, cell.rowspan - 1]
@@ -311,12 +328,6 @@ def _expand(rows: list[_Row]) -> list[tuple[bool, list[tuple[str, bool]]]]:
             take_pending(extra, cells)
         all_th = bool(row.cells) and all(c.header for c in row.cells)
         out.append((all_th, cells))
-    # Rows that exist only because a rowspan runs past the last row.
-    while pending:
-        cells = []
-        for extra in sorted(pending):
-            take_pending(extra, cells)
-        out.append((False, cells))
     return out
 
 
@@ -333,7 +344,7 @@ def first_table(page: str) -> ParsedTable | None:
     table.rows = [r for r in table.rows if r.cells]
     expanded = _expand(table.rows)
     width = max((len(cells) for _, cells in expanded), default=0)
-    sections = [r.section for r in table.rows] + [None] * (len(expanded) - len(table.rows))
+    sections = [r.section for r in table.rows]
     has_thead = any(s == "thead" for s in sections)
     header: list[list[str | None]] = []
     data: list[list[str | None]] = []

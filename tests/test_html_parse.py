@@ -87,3 +87,16 @@ def test_layout_table_gives_way_to_the_first_inner_table_with_text():
 
 def test_greater_sign_in_an_attribute():
     assert rows('<table><tr><td title="a>b">7<td title=\'>\'>8</table>') == (2, [["7", "8"]])
+
+
+def test_odd_spans_neither_fail_nor_grow():
+    spanned = lambda value: rows(f'<table><tr><td rowspan="{value}">A<td>1<tr><td>2<tr><td>3</table>')[1]
+    for value in ("", "0", "\u00b2", "-2", "x3", "1"):
+        assert spanned(value) == [["A", "1"], ["2", None], ["3", None]], value
+    for value in (" +02px", "2"):
+        assert spanned(value) == [["A", "1"], ["A", "2"], ["3", None]], value
+    for value in ("2000000", "9" * 5000):
+        assert spanned(value) == [["A", "1"], ["A", "2"], ["A", "3"]], value
+    width, data = rows('<table><tr><td>1<td colspan="999999999999">B<td>2</table>')
+    assert width == 1001 and set(data[0][1:-1]) == {"B"} and data[0][-1] == "2"
+    assert rows(f"<table><tr><td>&#{'9' * 5000};</table>")[0] == 1

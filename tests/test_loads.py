@@ -46,6 +46,16 @@ def test_first_page_of_a_metric_counts_and_pages_are_parsed_once(spark):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
 
 
+def test_odd_page_leaves_other_units_alone(spark):
+    """The markup of one page is broken on purpose."""
+    odd = page(("1", "1/5/2024 0:00:00", "7")).replace("<td>", f'<td rowspan="\u00b2" colspan="{"9" * 5000}" title="&#{"9" * 5000};">')
+    rows = [(k, "p", str(k // 2), ("level", "rain")[k % 2], 200, odd if k == 0 else page(("1", "1/5/2024 0:00:00", "3")), None, AT) for k in range(4)]
+    stations = spark.createDataFrame([(s, s, None, None, 60, True) for s in "01"], STATIONS_SCHEMA)
+    collected = collect_pages(spark.createDataFrame(rows, EXPORT_PAGES_SCHEMA), stations)
+    assert [(r.station_id, r.level_m) for r in collected.readings.collect()] == [("1", 3.0)]
+    assert [tuple(r) for r in collected.failures.collect()] == [("p", "0", "bad_width")]
+
+
 def test_loads_add_each_key_once(spark, tmp_path):
     columns = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
     rows = [("A", AT, 1.0, None, "p1", "1", 0, None), ("A", AT, 2.0, 3.0, "p2", "1", 0, 0), ("B", AT + dt.timedelta(days=40), 5.0, 0.0, "p1", "2", 0, 0)]
