@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.llm import mixing, ngram_join, personal_data, quality_rules, tree_encoding
-from gaugeworks.llm.interim import stored
+from gaugeworks.interim import stored
 from gaugeworks.sources.tables import table_path
 
 

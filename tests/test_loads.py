@@ -71,6 +71,19 @@ def test_loads_add_each_key_once(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan or "PartitionFilters: [(day" in plan
 
 
+def test_load_into_a_table_without_days_keeps_every_row(spark, tmp_path):
+    columns = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
+    earlier = [("A", AT, 1.0, None), ("A", AT, 1.0, None), ("B", AT - dt.timedelta(days=3), 2.0, 0.1)]
+    target = str(tmp_path / "readings")
+    spark.createDataFrame(earlier, READINGS_SCHEMA).write.parquet(target)
+    batch = [("A", AT, 9.0, 9.0, "p1", "1", 0, 0), ("A", AT + dt.timedelta(hours=1), 3.0, None, "p1", "1", 1, None)]
+    for _ in range(2):
+        load_new_readings(spark.createDataFrame(batch, columns), target)
+        found = sorted(map(tuple, spark.read.parquet(target).collect()), key=str)
+        assert found == sorted([*earlier, ("A", AT + dt.timedelta(hours=1), 3.0, None)], key=str)
+    assert read_readings(spark, target).count() == 4 and read_readings(spark, target, [AT.date()]).count() == 3
+
+
 def test_half_written_snapshot_is_replaced(spark, tmp_path):
     columns = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
     spark.createDataFrame([("A", AT, 1.0, None, "p1", "1", 0, None)], columns).write.parquet(str(tmp_path / "in"))
