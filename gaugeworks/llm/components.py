@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.interim import shared_folder
+from gaugeworks.interim import shared_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from gaugeworks.llm import (
     web_archive,
     whitening,
 )
-from gaugeworks.llm.interim import shared_folder
+from gaugeworks.interim import shared_folder
 from gaugeworks.sources.tables import table_path
 
 

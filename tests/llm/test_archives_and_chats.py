@@ -4,7 +4,7 @@ import gzip
 import json
 
 from gaugeworks.llm.chat_format import format_chats, place_calls
-from gaugeworks.llm.interim import shared_folder
+from gaugeworks.interim import shared_folder
 from gaugeworks.llm.web_archive import page_records, read_archive, read_archives, write_archives
 
 

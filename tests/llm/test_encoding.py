@@ -9,7 +9,7 @@ import pytest
 
 from gaugeworks.llm import elias_fano
 from gaugeworks.llm.encoding import encoder
-from gaugeworks.llm.interim import shared_folder
+from gaugeworks.interim import shared_folder
 from gaugeworks.llm.token_counts import ChunkCounter, token_counts
 from gaugeworks.llm.token_files import Block, read_token_files, write_block, write_token_files
 from gaugeworks.llm.tree_encoding import TreeEncoder, encode_decode
