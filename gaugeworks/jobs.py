@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import diagnostics, landing, loading, series, stored
-from gaugeworks.plans import collect, load, planning, report
+from gaugeworks.operators import audit, diagnostics, forecast, landing, loading, series, stored, summaries
+from gaugeworks.plans import backfill, collect, load, planning, report
 from gaugeworks.sources import html_tables, tables
 
 
@@ -360,3 +360,31 @@ def failure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rain_intensity_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak rain per station over sliding 1, 3 and 24 clock-hour windows."""
     return stored.rain_intensity_peaks(tables.read_stored_readings(spark, tables_dir))
+
+
+def storm_level_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and how fast each station's level rose after each storm."""
+    return stored.storm_level_response(tables.read_stored_readings(spark, tables_dir))
+
+
+def level_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-ahead level forecasts of each station's last 24 hours, beside what was measured."""
+    return forecast.level_forecast(tables.read_stored_readings(spark, tables_dir))
+
+
+def daily_level_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How low or high each station stood each day against the 30 days before."""
+    return summaries.daily_level_percentiles(summaries.daily_level_summaries(tables.read_stored_readings(spark, tables_dir)))
+
+
+def unexplained_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings whose values no delivery of the same time explains."""
+    return audit.unexplained_stored_readings(union_batches(spark, tables_dir), tables.read_stored_readings(spark, tables_dir))
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days to request again for each station, as their runs failed."""
+    rows, stations = tables.read_export_rows(spark, tables_dir), tables.read_stations(spark, tables_dir)
+    outcomes = collect.page_outcomes(_pages(spark, tables_dir))
+    done = backfill.collected_units(outcomes, rows, collect.collect_rows(rows, stations).failures)
+    return backfill.backfill_plan(tables.read_poll_runs(spark, tables_dir), stations, *done)

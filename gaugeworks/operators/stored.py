@@ -174,6 +174,56 @@ def consecutive_pairs(times: DataFrame, key: str = "station_name", ts: str = "ob
     return local.unionByName(boundary).filter(F.col("prev_at").isNotNull())
 
 
+def last_known(rows: DataFrame, value: str, key: str = "station_name", ts: str = "observed_at") -> DataFrame:
+    """Each row with the latest non-null ``value`` of its key at or before its time.
+
+    Joins readings to the time range that each falls in, without comparing
+    them with every range.  Computed per (key, day); what was known before a
+    day comes from a one-row-per-day summary.
+    """
+    rows = rows.withColumn("day", day_of(F.col(ts)))
+    known = F.when(F.col(value).isNotNull(), F.col(ts))
+    days = rows.groupBy(key, "day").agg(F.max_by(value, known).alias("last"))
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    in_day = Window.partitionBy(key, "day").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own = rows.withColumn(value, F.last(value, ignorenulls=True).over(in_day))
+    return own.join(days, [key, "day"]).withColumn(value, F.coalesce(value, "carried")).drop("day", "carried")
+
+
+def storm_level_response(stored: DataFrame, gap_minutes: int = 60, window_hours: float = 24) -> DataFrame:
+    """How far and how fast each station's level rose after each storm.
+
+    A storm is a rain event (see :func:`rain_events`).  Its response runs from
+    its start to ``window_hours`` after its end, but ends where the station's
+    next storm starts, so no reading counts for two.  ``level_before`` is the
+    level at the start (null if none was measured then), ``peak_level`` the
+    highest of the response and ``peak_at`` the first time it was reached.
+    """
+    storms = rain_events(stored, gap_minutes).select(
+        "station_name",
+        F.col("event_start").alias("observed_at"),
+        F.lit(None).cast("double").alias("level_m"),
+        F.struct("event_start", "event_end", "rain_total").alias("storm"),
+    )
+    levels = agreed_readings(stored).filter(~F.isnan("level_m")).select(*KEY, "level_m", F.lit(None).alias("storm"))
+    met = last_known(levels.unionByName(storms), "storm").filter(F.col("storm").isNotNull())
+    met = met.select("station_name", "storm.*", "observed_at", "level_m")
+    late = seconds_between(F.col("event_end"), F.col("observed_at")) > window_hours * 3600
+    highest_first = F.when(F.col("level_m").isNotNull(), F.struct(-F.col("level_m"), F.col("observed_at")))
+    return (
+        met.filter(~late)
+        .groupBy("station_name", "event_start")
+        .agg(
+            F.max("event_end").alias("event_end"),
+            F.max("rain_total").alias("rain_total"),
+            F.max(F.when(F.col("observed_at") == F.col("event_start"), F.col("level_m"))).alias("level_before"),
+            F.max("level_m").alias("peak_level"),
+            F.min_by("observed_at", highest_first).alias("peak_at"),
+        )
+    )
+
+
 def station_gaps(stored: DataFrame, stations: DataFrame, default_minutes: int = 60) -> DataFrame:
     """Stretches longer than twice a station's sampling interval with no reading.
 

@@ -193,3 +193,18 @@ peaks AS (SELECT station_name, max(s1) AS p1, max(s3) AS p3, max(s24) AS p24 FRO
 FROM peaks p
 """,
 )
+
+STORM_LEVEL_RESPONSE_SQL = f"""
+WITH storms AS (
+  SELECT *, lead(event_start) OVER (PARTITION BY station_name ORDER BY event_start) AS next_start
+  FROM ({RAIN_EVENTS_SQL})
+),
+levels AS (SELECT * FROM ({DEDUPE_STORED_READINGS_SQL}) WHERE NOT conflict AND NOT isnan(level_m))
+SELECT s.station_name, s.event_start, any_value(s.event_end) AS event_end, any_value(s.rain_total) AS rain_total,
+       max(l.level_m) FILTER (l.observed_at = s.event_start) AS level_before,
+       max(l.level_m) AS peak_level, arg_max(l.observed_at, l.level_m ORDER BY l.observed_at) AS peak_at
+FROM storms s LEFT JOIN levels l
+  ON l.station_name = s.station_name AND l.observed_at BETWEEN s.event_start AND s.event_end + INTERVAL 24 HOUR
+     AND (s.next_start IS NULL OR l.observed_at < s.next_start)
+GROUP BY s.station_name, s.event_start
+"""
