@@ -20,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.interim import stored
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
 #: Compressed bytes unpacked at a time; what lies behind a member is not copied for it.
 UNPACK_BYTES = 1 << 16
+#: Largest payload in bytes and records of a file, by falling number; keeps files readable in one piece.
+FILES = ((1 << 16, 4000), (1 << 21, 120), (1 << 31, 1))
+#: Bitmaps of repeated payloads, and bits of each (fixed by the aggregate that makes them).
+BITMAPS, BITMAP_BITS = 4096, 32768
 #: Field for the size of the full payload, which a revisit record leaves out.
 PAYLOAD_BYTES = "X-Payload-Bytes"
 
@@ -38,8 +44,30 @@ def payload_digest(payload):
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0, records_per_file: int = 4000) -> None:
-    """Write a record per page to WARC files in the folder ``path``.
+def _repeated(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """``digest`` and ``response`` of every payload that several pages share, stored."""
+    alike = pages.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n"))
+    return stored(alike.where("n > 1").drop("n"), "payloads")
+
+
+def _in_bitmap(pages: DataFrame, digests: DataFrame) -> DataFrame:
+    """``pages`` with ``maybe``: false only if the page's digest is not in ``digests``.
+
+    The bitmap takes 16 MB at most, however many digests there are; the more
+    there are, the more other pages count as ``maybe`` too.
+    """
+    code = F.xxhash64("digest")
+    number, bit = F.shiftright(code, 15).bitwiseAND(BITMAPS - 1), code.bitwiseAND(BITMAP_BITS - 1)
+    maps = digests.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    mask = F.get(F.array(*(F.lit(1 << k) for k in range(8))), bit.bitwiseAND(7).cast("int"))
+    is_set = byte.bitwiseAND(mask) != 0
+    marked = pages.withColumn("number", number).join(F.broadcast(maps), "number", "left")
+    return marked.withColumn("maybe", F.coalesce(is_set, F.lit(False))).drop("number", "bitmap")
+
+
+def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0) -> None:
+    """Write a record per page to WARC files in the new folder ``path``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; further columns are not
     read.  ``date`` is the records' WARC-Date.  Of pages with equal payloads
@@ -48,14 +76,29 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0,
     null url leaves out the target.  Rows without page_id are left out;
     repeated rows are written each time.
 
-    Only digests are aggregated; the skew join splits a payload that very
-    many pages share.
+    Repeated digests are found first, and only pages whose digest may be one
+    of them are joined with them; all others are written where they are read.
+    A payload that very many pages share is split by the skew join.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload")).where("page_id is not null")
     pages = pages.withColumns({"digest": payload_digest(F.col("payload")), "size": F.octet_length("payload")})
-    first = pages.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("response"))
-    pages = pages.join(first, "digest", "left")
+    largest = pages.agg(F.max("size")).first()[0] or 0
+    repeated = _repeated(pages, least_bytes)
+    marked = _in_bitmap(pages, repeated)
+    joined = marked.where("maybe").join(repeated, "digest", "left")
+    pages = marked.where("not maybe").withColumn("response", F.lit(None).cast("bigint")).unionByName(joined)
+    records = _records(pages, date)
+    above = -1
+    for most, per_file in FILES:
+        if largest > above:
+            part = records.where((F.col("size") > above) & (F.col("size") <= most))
+            part.select("value").write.mode("append").option("lineSep", "\n").option("maxRecordsPerFile", per_file).text(path)
+        above = most
+
+
+def _records(pages: DataFrame, date: str) -> DataFrame:
+    """``size`` and the record, ``value``, of each page; ``response`` is null or the page with its payload."""
     revisit = F.coalesce((F.col("response") != F.col("page_id")), F.lit(False))
     body = F.when(revisit, "").otherwise(F.col("payload"))
 
@@ -79,7 +122,7 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0,
         body,
         F.lit("\r\n\r"),  # the writer's line end closes the record
     )
-    pages.select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(path)
+    return pages.select("size", record.alias("value"))
 
 
 @dataclass

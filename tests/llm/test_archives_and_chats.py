@@ -1,10 +1,15 @@
 """Damaged archives and tool calls; all pages and turns are made up for the test."""
 
+import base64
 import gzip
+import hashlib
 import json
 
-from gaugeworks.llm.chat_format import format_chats, place_calls
+import pytest
+
 from gaugeworks.interim import shared_folder
+from gaugeworks.llm import web_archive
+from gaugeworks.llm.chat_format import format_chats, place_calls
 from gaugeworks.llm.web_archive import page_records, read_archive, read_archives, write_archives
 
 
@@ -53,6 +58,24 @@ def test_pages_round_trip(spark):
     assert read_archives(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("least_bytes", [0, 5])
+def test_records_equal_those_found_by_comparing_all_pages(spark, monkeypatch, least_bytes):
+    """Most pages share one payload, some share another, and sizes fall into several kinds of file."""
+    monkeypatch.setattr(web_archive, "FILES", ((40, 7), (400, 3), (1 << 31, 1)))
+    texts = ["shared by most"] * 150 + ["pair é"] * 2 + ["tiny"] * 3 + [f"page {k} " * (k % 9) ** 2 for k in range(60)] + [None, ""]
+    rows = [(7 * k % 1000, "u", text) for k, text in enumerate(texts)]
+    path = shared_folder(spark, "archive-test")
+    write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3), path, "2024-05-01T00:00:00Z", least_bytes)
+    found = {r.page_id: tuple(r)[1:] for r in page_records(read_archives(spark, path)).collect()}
+    expected = {}
+    for page, _, text in rows:
+        data = (text or "").encode()
+        last = max(p for p, _, t in rows if (t or "") == (text or ""))
+        again = last != page and len(data) >= least_bytes
+        expected[page] = (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "revisit" if again else "response", last if again else None)
+    assert found == expected
+
+
 TURNS = "conv_id bigint, turn bigint, role string, text string, call_id string, tool string, arguments string, needs array<string>"
 SCHEMAS = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}}, "required": ["a"]}}
 
