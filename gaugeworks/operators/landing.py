@@ -9,7 +9,7 @@ first failing reason; the others can be collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_META = ["page_id", "poll_id", "station_id", "metric", "status", "fetched_at"]
@@ -47,15 +47,17 @@ def validate_landed_pages(pages: DataFrame, poll_runs: DataFrame, stations: Data
 
 
 def split_landed_pages(pages: DataFrame, problems: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pages without a problem, and quarantined pages with their problem.
+    """Clean pages, and quarantined pages with their problem; each landed row is in one of them.
 
-    A page landed twice is quarantined as a problem but one copy of it is
-    still clean input, so the clean side keeps one copy of such pages.
+    A page landed twice is sound input, so one copy of it is clean and only
+    the further copies are quarantined.
     """
     flagged = pages.join(problems.select("page_id", "problem"), "page_id", "left")
-    clean = flagged.filter(F.col("problem").isNull() | (F.col("problem") == "landed_twice")).drop("problem")
-    quarantined = flagged.filter(F.col("problem").isNotNull())
-    return clean.dropDuplicates(["page_id"]), quarantined
+    twice = flagged.filter(F.col("problem") == "landed_twice")
+    twice = twice.withColumn("copy", F.row_number().over(Window.partitionBy("page_id").orderBy("fetched_at")))
+    clean = flagged.filter(F.col("problem").isNull()).unionByName(twice.filter("copy = 1").drop("copy")).drop("problem")
+    others = flagged.filter(F.col("problem") != "landed_twice")
+    return clean, others.unionByName(twice.filter("copy > 1").drop("copy"))
 
 
 def write_landed_split(pages: DataFrame, problems: DataFrame, clean_path: str, quarantine_path: str) -> None:

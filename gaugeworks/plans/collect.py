@@ -151,11 +151,12 @@ def parse_unit_pages(pages: DataFrame) -> DataFrame:
             "poll_id",
             "station_id",
             "metric",
+            "fetched_at",
             usable(F.col("status"), F.col("body")).alias("usable"),
             "body",
         )
     )
-    parsed = parse_pages(flagged, keep=["page_id", "poll_id", "station_id", "metric", "usable"], only_if="usable")
+    parsed = parse_pages(flagged, keep=["page_id", "poll_id", "station_id", "metric", "fetched_at", "usable"], only_if="usable")
     return parsed.repartition(*UNIT)
 
 
@@ -180,14 +181,14 @@ def _page_reason() -> Column:
 def with_page_reason(parsed: DataFrame) -> DataFrame:
     """Parsed rows with ``page_reason``: the unit's page failure, null when sound.
 
-    A unit's page of a metric is the first landed one that is usable; further
+    A unit's page of a metric is the first fetched one that is usable; further
     ones are no longer ``usable``, so that no row is collected twice.  All
     checks are window aggregates over the unit, on the partitioning that the
     rows already have.
     """
     w = _unit_window()
-    of = {m: F.min(F.when((F.col("metric") == m) & F.col("usable"), F.col("page_id"))).over(w) for m in ("level", "rain")}
-    first = F.when(F.col("metric") == "level", F.col("first_level")).when(F.col("metric") == "rain", F.col("first_rain"))
+    of = {m: F.min(F.when((F.col("metric") == m) & F.col("usable"), F.struct("fetched_at", "page_id"))).over(w) for m in ("level", "rain")}
+    first = F.when(F.col("metric") == "level", F.col("first_level.page_id")).when(F.col("metric") == "rain", F.col("first_rain.page_id"))
     parsed = parsed.withColumns({f"first_{m}": page for m, page in of.items()})
     parsed = parsed.withColumn("usable", F.col("usable") & F.coalesce(F.col("page_id") == first, F.lit(False)))
     checks = page_checks()

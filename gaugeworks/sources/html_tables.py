@@ -32,12 +32,18 @@ def usable(status: Column, body: Column) -> Column:
 
 
 def spread_for_parsing(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deal pages out to ``partitions`` tasks, by default the session's shuffle partitions.
+    """Pages in enough tasks for parsing, which is CPU work in Python workers.
 
-    Parsing is CPU work in Python workers, and a few landed files hold many
-    pages, so the pages are dealt out before it whatever their number.
+    Many pages are parsed where they are read.  Only a small landing, whose
+    few files would keep most cores idle, is dealt out first.  ``partitions``
+    deals the pages out to that many tasks in any case.  ``pages`` should be a
+    plain read of landed pages: counting its tasks runs any shuffle in it.
     """
-    return pages.repartition(partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    wanted = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if partitions is None and pages.rdd.getNumPartitions() >= min(wanted, cores):
+        return pages
+    return pages.repartition(wanted)
 
 
 def _parse_frame(batch: pd.DataFrame, keep: list[str], only_if: str | None) -> pd.DataFrame:

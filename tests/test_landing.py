@@ -55,4 +55,6 @@ def test_clean_and_quarantined_are_written_apart(spark, tmp_path):
     assert sorted(r.page_id for r in clean.collect()) == [1, 2]
     write_landed_split(landed, problems, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
     assert spark.read.parquet(str(tmp_path / "clean")).count() == 2
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 7
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("page_id", "problem").collect()
+    # The second copy of page 2 is quarantined, the first is clean.
+    assert sorted(r.page_id for r in quarantined) == [2, 3, 4, 5, 6, 7]
