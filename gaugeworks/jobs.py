@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import audit, diagnostics, forecast, landing, loading, series, stored, summaries
+from gaugeworks.operators import audit, checks, diagnostics, forecast, landing, loading, series, stored, summaries
 from gaugeworks.plans import backfill, collect, load, planning, report
 from gaugeworks.sources import html_tables, tables
 
@@ -388,3 +388,21 @@ def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = collect.page_outcomes(_pages(spark, tables_dir))
     done = backfill.collected_units(outcomes, rows, collect.collect_rows(rows, stations).failures)
     return backfill.backfill_plan(tables.read_poll_runs(spark, tables_dir), stations, *done)
+
+
+def level_rate_alerts_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings whose level moves faster than their own station's limit."""
+    return checks.level_rate_alerts_per_station(
+        tables.read_stored_readings(spark, tables_dir),
+        tables.read_stations(spark, tables_dir),
+        tables.read_station_limits(spark, tables_dir),
+    )
+
+
+def checked_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored time with a quality flag: conflicts, spikes, jumps, stuck sensors."""
+    return checks.checked_readings(
+        tables.read_stored_readings(spark, tables_dir),
+        tables.read_stations(spark, tables_dir),
+        tables.read_station_limits(spark, tables_dir),
+    )

@@ -208,3 +208,49 @@ FROM storms s LEFT JOIN levels l
      AND (s.next_start IS NULL OR l.observed_at < s.next_start)
 GROUP BY s.station_name, s.event_start
 """
+
+_LEVELS = f"levels AS (SELECT * FROM ({DEDUPE_STORED_READINGS_SQL}) WHERE NOT conflict AND NOT isnan(level_m))"
+
+LEVEL_RATE_ALERTS_PER_STATION_SQL = f"""
+WITH {_LEVELS},
+steps AS (
+  SELECT station_name, observed_at, level_m,
+         lag(observed_at) OVER w AS previous_at, lag(level_m) OVER w AS previous_level
+  FROM levels WINDOW w AS (PARTITION BY station_name ORDER BY observed_at)
+),
+limits AS (
+  SELECT station_name, min(max_rate_m_h) AS limit_m_h
+  FROM stations JOIN station_limits USING (station_id) WHERE NOT isnan(max_rate_m_h) GROUP BY station_name
+),
+rates AS (
+  SELECT steps.*, abs(level_m - previous_level) / (epoch(observed_at - previous_at) / 3600.0) AS rate_m_h,
+         coalesce(limit_m_h, 0.5) AS limit_m_h
+  FROM steps LEFT JOIN limits USING (station_name) WHERE previous_at IS NOT NULL
+)
+SELECT * FROM rates WHERE round(rate_m_h, 6) > limit_m_h
+"""
+
+CHECKED_READINGS_SQL = f"""
+WITH {_LEVELS},
+alerts AS ({LEVEL_RATE_ALERTS_PER_STATION_SQL}),
+signed AS (
+  SELECT l.station_name, l.observed_at, l.level_m, coalesce(sign(a.level_m - a.previous_level), 0) AS turn
+  FROM levels l LEFT JOIN alerts a USING (station_name, observed_at)
+),
+near AS (
+  SELECT *, lag(turn) OVER w AS before, lead(turn) OVER w AS next,
+         CASE WHEN lag(level_m) OVER w = level_m AND epoch(observed_at - lag(observed_at) OVER w) <= 10800 THEN 0 ELSE 1 END AS starts
+  FROM signed WINDOW w AS (PARTITION BY station_name ORDER BY observed_at)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY station_name ORDER BY observed_at) AS stretch FROM near),
+spans AS (
+  SELECT *, max(observed_at) OVER s - min(observed_at) OVER s AS span
+  FROM numbered WINDOW s AS (PARTITION BY station_name, stretch)
+)
+SELECT d.station_name, d.observed_at, d.level_m, d.rain_mm,
+       CASE WHEN d.conflict THEN 'conflict' WHEN isnan(d.level_m) THEN 'no_level'
+            WHEN s.turn * s.next = -1 THEN 'spike'
+            WHEN s.turn <> 0 AND coalesce(s.before * s.turn, 0) <> -1 THEN 'jump'
+            WHEN epoch(s.span) >= 86400 THEN 'stuck' ELSE 'good' END AS flag
+FROM ({DEDUPE_STORED_READINGS_SQL}) d LEFT JOIN spans s USING (station_name, observed_at)
+"""

@@ -68,12 +68,15 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 
+STATION_LIMITS_SCHEMA = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("max_rate_m_h", T.DoubleType())])
+
 SCHEMAS = {
     "stations": STATIONS_SCHEMA,
     "poll_runs": POLL_RUNS_SCHEMA,
     "export_pages": EXPORT_PAGES_SCHEMA,
     "export_rows": EXPORT_ROWS_SCHEMA,
     "stored_readings": READINGS_SCHEMA,
+    "station_limits": STATION_LIMITS_SCHEMA,
 }
 
 
@@ -105,3 +108,7 @@ def read_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_readings")
+
+
+def read_station_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "station_limits")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["stations", "poll_runs", "export_pages", "export_rows", "stored_readings"]
+TABLES = ["stations", "poll_runs", "export_pages", "export_rows", "stored_readings", "station_limits"]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,7 @@ import numpy as np
 from gaugeworks import jobs
 from gaugeworks.operators import forecast, summaries
 from gaugeworks.operators.audit import unexplained_stored_readings
+from gaugeworks.operators.checks import checked_readings, write_checked
 from gaugeworks.operators.loading import append_readings
 from gaugeworks.operators.rewriting import create_readings_table, merge_renamed_history
 from gaugeworks.operators.stored import storm_level_response
@@ -156,3 +157,26 @@ def test_renamed_history_moves_once_and_keeps_other_rows(spark, tmp_path):
         assert readings() == sorted(expected)
     finally:
         spark.sql("DROP TABLE renamed_readings")
+
+
+def test_readings_are_flagged_and_written_apart(spark, tmp_path):
+    levels = [1.0, 1.1, 3.0, 1.2, 1.2, 2.0, 2.0, 4.0, 4.1]  # a spike at 2:00, jumps at 5:00 and 7:00
+    rows = [("S", at(1, k), level, None) for k, level in enumerate(levels)]
+    rows += [("S", at(1, 8), 9.0, None), ("S", at(1, 9), NAN, None), ("S", at(1, 10), 4.0, 0.1)]
+    rows += [("stuck", at(1) + dt.timedelta(hours=3 * k), 7.0, None) for k in range(9)]
+    rows += [("apart", at(1) + dt.timedelta(hours=3 * k + (k > 4)), 7.0, None) for k in range(9)]
+    rows += [("calm", at(1), 1.0, None), ("calm", at(1, 1), 1.2, None), ("calm", at(1, 2), 1.3, None)]
+    stations = spark.createDataFrame([("1", "calm", None, None, 60, True), ("2", "calm", None, None, 60, True), ("3", "S", None, None, 60, True)], STATIONS_SCHEMA)
+    limits = spark.createDataFrame([("1", 0.1), ("2", 0.3), ("3", None)], "station_id string, max_rate_m_h double")
+    found = checked_readings(spark.createDataFrame(rows, READINGS_SCHEMA), stations, limits)
+    flags = {}
+    for r in found.orderBy("observed_at").collect():
+        flags.setdefault(r.station_name, []).append(r.flag)
+    assert flags == {
+        "S": ["good", "good", "spike", "good", "good", "jump", "good", "jump", "conflict", "no_level", "good"],
+        "stuck": ["stuck"] * 9,
+        "apart": ["good"] * 9,
+        "calm": ["good", "jump", "good"],
+    }
+    write_checked(found, str(tmp_path / "good"), str(tmp_path / "flagged"))
+    assert spark.read.parquet(str(tmp_path / "good")).count() + spark.read.parquet(str(tmp_path / "flagged")).count() == 32
