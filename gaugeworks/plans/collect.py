@@ -251,11 +251,20 @@ def collect_pages(pages: DataFrame, stations: DataFrame, thousands: str = ",", d
     checks and the bad-number check are window aggregates over the unit.  The
     failures alone are a pass of the same kind (see :func:`page_outcomes`).
     """
-    sound = with_page_reason(parse_unit_pages(pages)).filter(F.col("page_reason").isNull()).drop("page_reason")
-    series = normalize_cells(bind_page_rows(sound).drop("page_id"), thousands, decimal)
-    measured = _flag_numbers(measure_series(series))
+    series = page_series(parse_unit_pages(pages))
     failures = page_outcomes(pages, thousands, decimal).filter(F.col("reason").isNotNull()).select(*UNIT, "reason")
-    return Collected(_named(measured, stations), failures)
+    return Collected(series_readings(series, stations, thousands, decimal), failures)
+
+
+def page_series(parsed: DataFrame) -> DataFrame:
+    """Cells of the sound units among parsed pages, in the form of landed cells."""
+    sound = with_page_reason(parsed).filter(F.col("page_reason").isNull()).drop("page_reason")
+    return bind_page_rows(sound).drop("page_id")
+
+
+def series_readings(series: DataFrame, stations: DataFrame, thousands: str = ",", decimal: str = ".") -> DataFrame:
+    """Readings of sound units, without those of units that keep a value that is no number."""
+    return _named(_flag_numbers(measure_series(normalize_cells(series, thousands, decimal))), stations)
 
 
 def usable_responses(pages: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from gaugeworks.operators import forecast, summaries
 from gaugeworks.operators.audit import unexplained_stored_readings
 from gaugeworks.operators.checks import checked_readings, write_checked
 from gaugeworks.operators.loading import append_readings
-from gaugeworks.operators.rewriting import create_readings_table, merge_renamed_history
+from gaugeworks.operators.rewriting import create_readings_table, merge_renamed_history, repair_stored_readings
 from gaugeworks.operators.stored import storm_level_response
 from gaugeworks.plans.backfill import backfill_plan
-from gaugeworks.sources.tables import POLL_RUNS_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
+from gaugeworks.plans.marks import readings_by_own_marks
+from gaugeworks.sources.tables import EXPORT_PAGES_SCHEMA, EXPORT_ROWS_SCHEMA, POLL_RUNS_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
 
 NAN = float("nan")
 
@@ -180,3 +181,36 @@ def test_readings_are_flagged_and_written_apart(spark, tmp_path):
     }
     write_checked(found, str(tmp_path / "good"), str(tmp_path / "flagged"))
     assert spark.read.parquet(str(tmp_path / "good")).count() + spark.read.parquet(str(tmp_path / "flagged")).count() == 32
+
+
+def test_repair_takes_the_latest_values_and_ends(spark, tmp_path):
+    columns = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
+    batch = [
+        ("S", at(1), 1.0, 0.5, "p1", "1", 0, 0),
+        ("S", at(1), 2.0, None, "p2", "1", 0, None),
+        ("S", at(2), 1.0, None, "p1", "1", 1, None),
+        ("S", at(3), 1.0, 0.1, "p1", "1", 2, 0),
+    ]
+    old = [("S", at(1), 1.0, NAN), ("S", at(1), 2.0004, 0.5), ("S", at(1), 1.0, 0.5), ("S", at(2), NAN, 7.0), ("S", at(2, 1), 5.0, None), ("S", at(3), 1.0004, 0.1), ("S", at(4), 9.0, NAN)]
+    append_readings(spark.createDataFrame(old, READINGS_SCHEMA), str(tmp_path / "readings"))
+    create_readings_table(spark, "repaired_readings", str(tmp_path / "readings"))
+    try:
+        deliveries = spark.createDataFrame(batch, columns)
+        found = repair_stored_readings(spark, "repaired_readings", deliveries, str(tmp_path / "new"))
+        assert sorted(map(tuple, found.collect())) == [("S", at(1), 2.0, 0.5, 2, 1), ("S", at(2), 1.0, None, 1, 0)]
+        now = [("S", at(1), 2.0, 0.5), ("S", at(1), 2.0004, 0.5), ("S", at(1), 2.0, 0.5), ("S", at(2), 1.0, 7.0), *old[4:]]
+        assert sorted(str(tuple(r)) for r in spark.table("repaired_readings").drop("day").collect()) == sorted(map(str, now))
+        assert repair_stored_readings(spark, "repaired_readings", deliveries, str(tmp_path / "again")).count() == 0
+    finally:
+        spark.sql("DROP TABLE repaired_readings")
+
+
+def test_each_station_is_read_with_its_own_marks(spark):
+    """Exports made up for the test: station 1 writes decimal commas, on a page and in cells."""
+    cells = lambda poll, station, value: [(poll, station, m, 0, "x", "1/5/2024 05:00:00", value, at(1)) for m in ("level", "rain")]
+    rows = spark.createDataFrame(cells("c", "1", "1.352,5") + cells("c", "2", "1,352.5"), EXPORT_ROWS_SCHEMA)
+    body = "<table><tr><td>x<td>1/5/2024 06:00:00<td>19,73</table>"
+    pages = spark.createDataFrame([(k, "h", "1", m, 200, body, None, at(1)) for k, m in enumerate(("level", "rain"))], EXPORT_PAGES_SCHEMA)
+    stations = spark.createDataFrame([(s, s, None, None, 60, True) for s in "12"], STATIONS_SCHEMA)
+    found = readings_by_own_marks(pages, rows, stations).collect()
+    assert sorted((r.poll_id, r.station_id, r.level_m, r.rain_mm) for r in found) == [("c", "1", 1352.5, 1352.5), ("c", "2", 1352.5, 1352.5), ("h", "1", 19.73, 19.73)]
