@@ -12,6 +12,7 @@ from gaugeworks import jobs
 from gaugeworks.operators import forecast, summaries
 from gaugeworks.operators.audit import unexplained_stored_readings
 from gaugeworks.operators.checks import checked_readings, write_checked
+from gaugeworks.operators.drift import sensor_drift
 from gaugeworks.operators.loading import append_readings
 from gaugeworks.operators.rewriting import create_readings_table, merge_renamed_history, repair_stored_readings
 from gaugeworks.operators.stored import storm_level_response
@@ -214,3 +215,18 @@ def test_each_station_is_read_with_its_own_marks(spark):
     stations = spark.createDataFrame([(s, s, None, None, 60, True) for s in "12"], STATIONS_SCHEMA)
     found = readings_by_own_marks(pages, rows, stations).collect()
     assert sorted((r.poll_id, r.station_id, r.level_m, r.rain_mm) for r in found) == [("c", "1", 1352.5, 1352.5), ("c", "2", 1352.5, 1352.5), ("h", "1", 19.73, 19.73)]
+
+
+def test_shifted_and_drifting_sensors_stand_out_from_their_network(spark):
+    """Eight stations share a flood in the last weeks; one is shifted by 0.5 m, one drifts by 3 cm a week."""
+    rng = np.random.default_rng(6)
+    start, rows = dt.datetime(2024, 1, 4), []
+    for k in range(8):
+        for day in range(140):
+            level = 5 + k + math.sin(day / 3 + k) / 10 + (2.0 if day >= 100 else 0.0) + rng.normal() / 50
+            level += {0: 0.5 * (day >= 70), 1: 0.03 * day / 7}.get(k, 0.0)
+            rows.append((f"S{k}", start + dt.timedelta(days=day), level, None))
+    stations = spark.createDataFrame([(str(k), f"S{k}", None, "A", 60, True) for k in range(8)], STATIONS_SCHEMA)
+    found = {r.station_name: r for r in sensor_drift(spark.createDataFrame(rows, READINGS_SCHEMA), stations).collect()}
+    assert {name: r.kind for name, r in found.items()} == {"S0": "shift", "S1": "drift"}
+    assert found["S0"].since == (start + dt.timedelta(days=70)).date() and abs(found["S0"].shift_m - 0.5) < 0.1
