@@ -1,10 +1,14 @@
 """Collection, loading and snapshots on small pages that are made up for the test."""
 
 import datetime as dt
+import struct
 
-from gaugeworks.operators.loading import load_new_readings, read_readings
+from gaugeworks.operators.loading import load_new_readings, read_readings, union_batches
+from gaugeworks.operators.series import downcast_measures
 from gaugeworks.operators.stored import rewrite_readings_table
+from gaugeworks.plans import load
 from gaugeworks.plans.collect import collect_pages, page_outcomes
+from gaugeworks.sources.fetch import export_scan, land_responses
 from gaugeworks.sources.tables import EXPORT_PAGES_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
 from gaugeworks.streaming.ingest import start_latest_readings
 
@@ -102,3 +106,49 @@ def test_second_rewrite_keeps_conflict_flags(spark, tmp_path):
             assert sorted((r.station_name, r.level_m, r.conflict) for r in found) == [("A", None, True), ("B", 3.0, False)]
     finally:
         spark.sql("DROP TABLE readings_to_rewrite")
+
+
+BATCH = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
+
+
+def test_load_reports_explain_skipped_late_and_revised_readings(spark):
+    batch = [
+        ("A", AT, 1.0, None, "p1", "1", 0, None),
+        ("A", AT, 1.5, 0.3, "p2", "1", 0, 0),
+        ("A", AT, 1.5, 0.4, "p3", "1", 0, 0),
+        ("B", AT, 2.0, 0.0, "p1", "2", 0, 0),
+        ("B", AT, 2.0, 0.0, "p2", "2", 0, 0),
+    ]
+    batch = spark.createDataFrame(batch, BATCH)
+    stored = spark.createDataFrame([("A", AT, 1.0, float("nan")), ("C", AT, 3.0, None)], READINGS_SCHEMA)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(load.load_summary(batch, stored)) == [("p1", "1", 1, 0, 1, 0), ("p1", "2", 1, 1, 0, 0), ("p2", "1", 1, 0, 1, 0), ("p2", "2", 1, 0, 0, 1), ("p3", "1", 1, 0, 1, 0)]
+    assert rows(load.late_rain_gaps(batch, stored)) == [("A", AT, 0.3, 2)]
+    assert rows(load.revised_readings(batch)) == [("A", AT, 3, 2, 2, 1.0, None)]
+    stations = [("1", "A", None, None, 60, True), ("3", "C", None, None, 60, True), ("4", "D", None, None, 60, True), ("5", "E", None, None, 60, False)]
+    assert rows(load.silent_stations(spark.createDataFrame(stations, STATIONS_SCHEMA), batch, stored)) == [("3", "C", AT), ("4", "D", None)]
+
+
+def test_batches_keep_repeats_and_narrow_by_unit(spark):
+    one = spark.createDataFrame([("A", AT, 1.1, 0.5, "p1", "1", 0, 0), ("A", AT, 70000.123, 0.5, "p1", "1", 1, 0)], BATCH)
+    two = spark.createDataFrame([("B", AT, 1.1, None, "p2", "2", 0, None)] * 2, BATCH)
+    both = union_batches(one, two.select(*reversed(two.columns)))
+    assert sorted(map(str, both.collect())) == sorted(map(str, one.collect() + two.collect()))
+    narrowed = {(r.poll_id, r.level_row_no): r for r in downcast_measures(both).collect()}
+    # The level near 70,000 would move by 2 mm, so its whole unit keeps its levels.
+    assert narrowed["p1", 0].level_m == 1.1 and narrowed["p1", 1].level_m == 70000.123
+    assert narrowed["p2", 0].level_m == struct.unpack("f", struct.pack("f", 1.1))[0] and narrowed["p2", 0].rain_mm is None
+
+
+def test_every_request_gives_one_answer(spark, tmp_path):
+    """Addresses and answers are made up; no connection is opened."""
+    answers = {"a": (200, "page", None), "b": (500, "broken", None), "c": (None, None, "timed out")}
+
+    def transport(url):
+        return answers[url]
+
+    requests = spark.createDataFrame([(k, url) for k, url in enumerate("abcd")], "n int, url string")
+    landed = land_responses(export_scan(requests, transport, partitions=2), str(tmp_path / "landed"))
+    found = {r.url: (r.status, r.body, r.error) for r in landed.collect()}
+    assert found.pop("d") == (None, None, "KeyError: 'd'") and found == answers
+    assert landed.where("fetched_at is null").count() == 0
