@@ -28,16 +28,14 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BINS = 1024
 
 
-def _with_keys(docs: DataFrame) -> DataFrame:
+def _keys() -> list[Column]:
     """Source keys without nulls, the size in words, and a fixed place in the rounding order."""
-    return docs.withColumns(
-        {
-            "has_source": F.col("source").isNotNull(),
-            "source_name": F.coalesce(F.col("source").cast("string"), F.lit("")),
-            "words": F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint"),
-            "place": F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(11)), F.lit(1 << 40)) / F.lit(float(1 << 40)),
-        }
-    )
+    return [
+        F.col("source").isNotNull().alias("has_source"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source_name"),
+        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("words"),
+        (F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(11)), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("place"),
+    ]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -118,7 +116,8 @@ def _advance(rated: DataFrame, cut: DataFrame) -> DataFrame:
         width = F.col("width") / BINS
         inside = rated.join(cut, KEY).where("words <= most_words and key >= from and key < from + width")
         bins = inside.groupBy(*KEY, F.floor((F.col("key") - F.col("from")) / width).alias("bin")).agg(F.sum("words").alias("size"))
-        # At most BINS rows a source are ordered.
+        # Stored first, so that each source brings one row a bin to the task that orders them.
+        bins = stored(bins, "bins")
         running = bins.withColumn("so_far", F.sum("size").over(Window.partitionBy(*KEY).orderBy("bin"))).join(cut, KEY)
         fits = F.col("so_far") <= F.col("left")
         reached = running.groupBy(*KEY).agg(F.max(F.when(fits, F.col("so_far"))).alias("used"), F.min(F.when(~fits, F.col("bin"))).alias("bins"))
@@ -161,7 +160,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.
     """
-    sized = stored(_with_keys(docs.select("doc_id", "text", "source")).select(*KEY, "words", "place"), "sizes")
+    sized = stored(docs.select(*_keys()), "sizes")
     sizes = sized.groupBy(*KEY).agg(F.sum("words").alias("source_size"))
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     plan = _cut(sized, _solve(sized, targets, most), most)
@@ -177,10 +176,11 @@ def mix_sources(docs: DataFrame, plan: DataFrame, most: float = 2.0) -> DataFram
     its own.  A null or empty text has size 0 and one copy.  Repeated rows
     get equal copies.  An empty table gives an empty one.
     """
-    added = ["size", "source_size", "target", "copies"]
-    rated = _with_keys(docs.drop(*added)).join(plan, KEY).withColumn("rate", _rate(most))
+    docs = docs.drop("size", "source_size", "target", "copies")
+    # All columns travel in one, so that their names cannot clash with those of the plan.
+    rated = docs.select(F.struct("*").alias("document"), *_keys()).join(plan, KEY).withColumn("rate", _rate(most))
     key = _rounding_key()
     up = (key < F.col("cut")) | (F.col("words") <= F.col("fill_words")) & (key < F.col("fill_cut"))
     full = F.col("target") >= most * F.col("source_size") * (1 - 1e-9)
     copies = F.when(F.col("words") == 0, 1).when(full, int(most)).otherwise(F.floor("rate") + up.cast("int")).cast("int")
-    return rated.select(*docs.drop(*added).columns, F.col("words").alias("size"), "source_size", "target", copies.alias("copies"))
+    return rated.select("document.*", F.col("words").alias("size"), "source_size", "target", copies.alias("copies"))

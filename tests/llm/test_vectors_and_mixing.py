@@ -39,6 +39,15 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, part_rows):
     assert found == expected
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["words", "place", "tilt", "cut", "rate", "document", "has_source", "source_name"]
+    rows = [(k, "one two", "ab"[k % 2], *(f"{n}{k}" for n in names)) for k in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    found = mix_sources(docs, plan_mix(docs))
+    assert found.columns == [*docs.columns, "size", "source_size", "target", "copies"]
+    assert sorted(tuple(r)[: len(docs.columns)] for r in found.collect()) == rows
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(9)
     sizes = {"a": 400, "b": 300, "c": 20, None: 100}
