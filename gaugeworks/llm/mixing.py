@@ -141,7 +141,9 @@ def _cut(docs: DataFrame, plan: DataFrame, most: float) -> DataFrame:
     rated = docs.join(plan, KEY).withColumn("rate", _rate(most)).withColumn("key", _rounding_key())
     whole = rated.groupBy(*KEY).agg(F.sum(F.floor("rate") * F.col("words")).alias("whole"))
     left = (F.col("target") - F.col("whole")).alias("left")
-    first = _advance(rated, plan.join(whole, KEY).select(*KEY, left, F.lit(0.0).alias("from"), F.lit(1 << 62).alias("most_words")))
+    start = plan.join(whole, KEY).select(*KEY, left, F.lit(0.0).alias("from"), F.lit(1 << 62).alias("most_words"))
+    # Stored first: Spark then knows how small it is and leaves the documents of a large source where they are.
+    first = _advance(rated, stored(start, "rounding"))
     fill = first.withColumn("most_words", F.floor(F.col("left") / 3).cast("bigint"))
     second = _advance(rated, fill)
     cuts = first.select(*KEY, F.col("from").alias("cut")).join(
