@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gaugeworks.operators import audit, checks, diagnostics, drift, forecast, landing, loading, series, stored, summaries
+from gaugeworks.operators import audit, checks, diagnostics, drift, forecast, landing, leads, loading, series, stored, summaries
 from gaugeworks.plans import backfill, collect, load, planning, report
 from gaugeworks.sources import html_tables, tables
 
@@ -411,3 +411,8 @@ def checked_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations whose level sensor has shifted or drifted, and since when."""
     return drift.sensor_drift(tables.read_stored_readings(spark, tables_dir), tables.read_stations(spark, tables_dir))
+
+
+def leading_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station, the one of its network whose level changes best announce its own."""
+    return leads.leading_stations(tables.read_stored_readings(spark, tables_dir), tables.read_stations(spark, tables_dir))
