@@ -9,6 +9,8 @@ equal messages are equal strings.  Everything is DataFrame work.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,26 +19,61 @@ from gaugeworks.interim import stored
 #: How the types of a schema are called in a parsed value.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECIMAL.*)", "boolean": "BOOLEAN", "array": "ARRAY<.*", "object": "OBJECT<.*"}
 CALL = ["conv_id", "call_id"]
+#: Places of a conversation whose messages are put in order together.
+STRETCH = 1024
+#: The stretch of messages without a place.
+LAST = (1 << 63) - 1
+
+
+def _canonical(value: object) -> str:
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def _problem(value: Column, rule: dict, name: str) -> Column:
+    """The first thing wrong with a parsed ``value`` called ``name``, or null.
+
+    Properties of an object and items of an array follow rules of their own.
+    """
+    found = []
+    if "type" in rule:
+        fits = F.schema_of_variant(value).rlike(f"^{TYPES[rule['type']]}$")
+        found.append(F.when(~F.coalesce(fits, F.lit(False)), f"{name} is no {rule['type']}"))
+    if "enum" in rule:
+        allowed = F.coalesce(F.to_json(value).isin([_canonical(v) for v in rule["enum"]]), F.lit(False))
+        found.append(F.when(~allowed, f"{name} is not allowed"))
+    if "properties" in rule or "required" in rule:
+        found.append(_member_problem(value, rule, f"{name}."))
+    if "items" in rule:
+        items = F.try_variant_get(value, "$", "array<variant>")
+        problems = F.transform(items, lambda item: _problem(item, rule["items"], f"{name}[]"))
+        found.append(F.get(F.filter(problems, lambda problem: problem.isNotNull()), F.lit(0)))
+    return F.coalesce(*found, F.lit(None).cast("string"))
+
+
+def _member_problem(value: Column, rule: dict, prefix: str = "") -> Column:
+    """The first thing wrong with the names and values of an object, or null."""
+    names, properties = F.json_object_keys(F.to_json(value)), rule.get("properties", {})
+    found = [F.when(~F.array_contains(names, name), f"missing {prefix}{name}") for name in sorted(rule.get("required", []))]
+    for name, own in sorted(properties.items()):
+        member = F.try_variant_get(value, f"$['{name}']", "variant")
+        found.append(F.when(F.array_contains(names, name), _problem(member, own, prefix + name)))
+    known = F.array(*map(F.lit, properties)).cast("array<string>")
+    unknown = f"unknown name in {prefix[:-1]}" if prefix else "unknown name"
+    return F.coalesce(*found, F.when(F.size(F.array_except(names, known)) > 0, unknown))
 
 
 def argument_errors(schemas: dict[str, dict]) -> Column:
     """What is wrong with the parsed ``value`` for the schema of ``tool``, or null.
 
-    A schema maps ``properties`` (name to ``type``) and ``required`` names;
-    other names are not allowed.
+    A schema maps ``properties`` (names to their rules) and ``required``
+    names; other names are not allowed.  A rule may give a ``type``, allowed
+    values (``enum``, compared as canonical JSON), ``properties`` and
+    ``required`` names of an object, and a rule for the ``items`` of an array.
     """
-    error = F.when(F.col("value").isNull() | ~F.schema_of_variant("value").startswith("OBJECT<"), F.lit("no object"))
-    names = F.json_object_keys("arguments")
+    error = F.when(F.col("value").isNull() | ~F.schema_of_variant("value").startswith("OBJECT<"), "no object")
     for tool in sorted(schemas):
-        own, properties = F.col("tool") == tool, schemas[tool].get("properties", {})
-        for name in sorted(schemas[tool].get("required", [])):
-            error = error.when(own & ~F.array_contains(names, name), F.lit(f"missing {name}"))
-        for name, rule in sorted(properties.items()):
-            found = F.schema_of_variant(F.try_variant_get("value", f"$['{name}']", "variant"))
-            error = error.when(own & F.array_contains(names, name) & ~F.coalesce(found.rlike(f"^{TYPES[rule['type']]}$"), F.lit(False)), F.lit(f"{name} is no {rule['type']}"))
-        known = F.array(*map(F.lit, properties)) if properties else F.array().cast("array<string>")
-        error = error.when(own & (F.size(F.array_except(names, known)) > 0), F.lit("unknown name"))
-    return error.when(~F.coalesce(F.col("tool").isin(sorted(schemas)), F.lit(False)), F.lit("unknown tool"))
+        error = error.when(F.col("tool") == tool, _member_problem(F.col("value"), schemas[tool]))
+    return error.otherwise("unknown tool")
 
 
 def place_calls(calls: DataFrame) -> DataFrame:
@@ -49,7 +86,7 @@ def place_calls(calls: DataFrame) -> DataFrame:
     Calls that wait for each other in a circle, or for such a call, are left
     out.  Takes one round of joins per step of the longest chain.
     """
-    calls = calls.dropDuplicates(CALL)
+    calls = stored(calls.select(*CALL, "turn", "needs").dropDuplicates(CALL), "calls")
     needs = calls.select(*CALL, F.explode(F.array_distinct("needs")).alias("need"))
     needs = stored(needs.join(calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"]), "call-needs")
     placed = calls.join(needs, CALL, "left_anti").select(*CALL, F.lit(0).alias("depth"), F.col("turn").alias("place"))
@@ -112,7 +149,13 @@ def format_chats(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     results = results.withColumn("place", F.when(F.col("called"), F.col("call_place")).otherwise(F.col("turn"))).withColumn("depth", F.col("call_depth"))
     shared = ["conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "part", "status", "place", "depth"]
     every = plain.select(*shared).union(calls.select(*shared)).union(results.select(*shared))
-    order = Window.partitionBy("conv_id").orderBy(
+    # A long conversation is ordered in stretches; messages of earlier stretches are only counted.
+    every = stored(every.withColumn("stretch", F.coalesce(F.floor(F.col("place") / STRETCH), F.lit(LAST))), "messages")
+    counts = every.groupBy("conv_id", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("conv_id").alias("conv"), F.col("stretch").alias("part_of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    every = every.join(starts, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("stretch") == F.col("part_of")))
+    order = Window.partitionBy("conv_id", "stretch").orderBy(
         F.col("place").asc_nulls_last(), F.coalesce("depth", F.lit(0)), F.col("call_id").asc_nulls_first(), "part", "turn", "role", "text", "arguments"
     )
 
@@ -130,4 +173,4 @@ def format_chats(turns: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         F.when(F.col("part") == "call", F.concat(F.lit(',"tool":'), quoted(F.col("tool")))).otherwise(""),
         F.lit("}"),
     )
-    return every.select("conv_id", (F.row_number().over(order) - 1).alias("position"), "role", "call_id", "status", message.alias("message"))
+    return every.select("conv_id", (F.col("start") + F.row_number().over(order) - 1).cast("int").alias("position"), "role", "call_id", "status", message.alias("message"))

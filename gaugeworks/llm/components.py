@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from gaugeworks.interim import shared_folder
 
 
+def join_aggregate(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """``rows`` with what an aggregation by the bigint ``key`` gave for theirs.
+
+    Spark splits a key with very many rows only if both sides come straight
+    from a shuffle.  The aggregate is dealt by ``key`` already, so it is
+    joined by the key's complement, for which Spark has to deal it anew.
+    """
+    totals = totals.select(F.bitwise_not(key).alias("complement"), *(c for c in totals.columns if c != key))
+    return rows.join(totals, F.col(key) == F.bitwise_not("complement")).drop("complement")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches.
 
@@ -17,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of every node onto the smallest of them, first the larger
     neighbours, then the smaller, so the number of turns grows with the
     logarithm of the longest chain.  Minima are aggregated before they are
-    shuffled, and a node with very many links is split by the skew join.
+    shuffled, and a node with very many links is split by the skew join (see
+    :func:`join_aggregate`).
     """
     spark = links.sparkSession
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
@@ -36,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        larger = join_aggregate(both, low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        smaller = join_aggregate(larger, low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = smaller.union(low).distinct()

@@ -4,11 +4,12 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 
 from gaugeworks.interim import shared_folder
-from gaugeworks.llm import web_archive
+from gaugeworks.llm import chat_format, web_archive
 from gaugeworks.llm.chat_format import format_chats, place_calls
 from gaugeworks.llm.web_archive import page_records, read_archive, read_archives, write_archives
 
@@ -115,3 +116,70 @@ def test_places_follow_chains(spark):
     rows = [(1, "a", 1, ["b"]), (1, "b", 2, ["c", "zz"]), (1, "c", 5, []), (1, "x", 1, ["x"])]
     calls = spark.createDataFrame(rows, "conv_id bigint, call_id string, turn bigint, needs array<string>")
     assert sorted((r.call_id, r.depth, r.place) for r in place_calls(calls).collect()) == [("a", 2, 5), ("b", 1, 5), ("c", 0, 5)]
+
+
+NESTED = {
+    "book": {
+        "properties": {
+            "unit": {"type": "string", "enum": ["m", "mm"]},
+            "where": {"type": "object", "properties": {"id": {"type": "integer"}, "name": {}}, "required": ["id"]},
+            "times": {"type": "array", "items": {"type": "object", "properties": {"hour": {"type": "integer", "enum": [1, 2]}}, "required": ["hour"]}},
+        }
+    }
+}
+
+
+@pytest.mark.parametrize(
+    "arguments,status",
+    [
+        ({"unit": "mm", "where": {"id": 1, "name": None}, "times": [{"hour": 2}, {"hour": 1}]}, "unanswered"),
+        ({}, "unanswered"),
+        ({"times": []}, "unanswered"),
+        ({"unit": "km"}, "unit is not allowed"),
+        ({"where": {"name": "x"}}, "missing where.id"),
+        ({"where": {"id": "x"}}, "where.id is no integer"),
+        ({"where": {"id": 1, "more": 1}}, "unknown name in where"),
+        ({"where": [1]}, "where is no object"),
+        ({"times": [{"hour": 1}, {}]}, "missing times[].hour"),
+        ({"times": [{"hour": 1}, {"hour": 3}]}, "times[].hour is not allowed"),
+        ({"times": [{"hour": 1}, "x"]}, "times[] is no object"),
+        ({"other": 1}, "unknown name"),
+    ],
+)
+def test_nested_arguments_are_checked(spark, arguments, status):
+    row = (1, 0, "assistant", "", "c", "book", json.dumps(arguments), None)
+    assert format_chats(spark.createDataFrame([row], TURNS), NESTED).first().status == status
+
+
+def test_messages_equal_those_ordered_one_conversation_at_a_time(spark, monkeypatch):
+    """Random turns with chains, circles, missing results and long conversations."""
+    monkeypatch.setattr(chat_format, "STRETCH", 5)
+    dice, rows = random.Random(4), []
+    for conv in (None, 1, 2, 3):
+        ids = [f"c{k}" for k in range(12)]
+        for k in range(30):
+            rows.append((conv, k, dice.choice(["user", "assistant"]), f"text {k}", None, None, None, None))
+        for call in ids if conv else []:
+            needs = dice.sample(ids, dice.choice([0, 0, 1, 2]))
+            rows.append((conv, dice.randrange(30), "assistant", "", call, "add", json.dumps({"a": dice.randrange(9)}), needs))
+            if dice.random() < 0.8:
+                rows.append((conv, dice.randrange(30), "tool", f"result of {call}", call, None, None, None))
+    expected = []
+    for conv in (None, 1, 2, 3):
+        own = [r for r in rows if r[0] == conv]
+        calls = {r[4]: r for r in own if r[5]}
+        placed = {}
+        while True:
+            ready = {c: r for c, r in calls.items() if c not in placed and all(n in placed for n in r[7])}
+            if not ready:
+                break
+            placed |= {c: (max([r[1], *(placed[n][0] for n in r[7])]), 1 + max([-1, *(placed[n][1] for n in r[7])])) for c, r in ready.items()}
+        order = []
+        for r in own:
+            place, depth = placed.get(r[4], (99, 0)) if r[4] else (r[1], 0)
+            order.append((place, depth, r[4] or "", "result" if r[4] and not r[5] else "call", r[1], r[2], r[3]))
+        expected += [(conv, k, r[5], r[2] or None, r[6]) for k, r in enumerate(sorted(order))]
+    found = format_chats(spark.createDataFrame(rows, TURNS), SCHEMAS)
+    found = [(r.conv_id, r.position, r.role, r.call_id, json.loads(r.message)["content"]) for r in found.collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert format_chats(spark.createDataFrame([], TURNS), SCHEMAS).count() == 0
