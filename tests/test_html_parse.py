@@ -1,5 +1,8 @@
 """HTML table reading on small pages that are made up for the test."""
 
+import pandas as pd
+
+from gaugeworks.sources import html_tables
 from gaugeworks.sources.html_parse import first_table
 
 PLAIN = "<table><tr><th>c</th><th>t</th><th>v</th></tr><tr><td>7</td><td>01/01/2024 00:00:00</td><td>1.63</td></tr></table>"
@@ -100,3 +103,11 @@ def test_odd_spans_neither_fail_nor_grow():
     width, data = rows('<table><tr><td>1<td colspan="999999999999">B<td>2</table>')
     assert width == 1001 and set(data[0][1:-1]) == {"B"} and data[0][-1] == "2"
     assert rows(f"<table><tr><td>&#{'9' * 5000};</table>")[0] == 1
+
+
+def test_a_batch_of_pages_is_parsed_a_few_at_a_time():
+    row = "<tr><td>1</td><td>2</td><td>3</td></tr>"  # made up for the test
+    pages = pd.DataFrame({"page_id": range(1000), "body": [f"<table>{row * 5}</table>"] * 1000})
+    parsed = list(html_tables._parse_batches(iter([pages]), ["page_id"], None))
+    assert max(len(p) for p in parsed) == 5 * html_tables.PAGES_AT_ONCE
+    assert pd.concat(parsed)["page_id"].tolist() == [k for k in range(1000) for _ in range(5)]
