@@ -5,6 +5,7 @@ Station names and values are made up for the tests.
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 
@@ -184,6 +185,25 @@ def test_readings_are_flagged_and_written_apart(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "good")).count() + spark.read.parquet(str(tmp_path / "flagged")).count() == 32
 
 
+def test_flags_look_across_days_and_deal_the_history_out_once(spark):
+    rows = [("S", at(1, 6), 7.0, None), ("S", at(1, 23), 1.0, None)]
+    rows += [("S", at(2, 0), 9.0, None), ("S", at(3, 0), 1.0, None)]  # one level a day
+    rows += [("S", at(3, 1), 9.0, None), ("S", at(4, 1), NAN, None), ("S", at(5, 1), 9.0, 0.1), ("S", at(5, 2), 1.0, 0.1)]
+    rows += [("long", at(1, 22) + dt.timedelta(hours=2 * k), 7.0 if 0 < k < 14 else 7.1, None) for k in range(16)]
+    stations = spark.createDataFrame([("1", "S", None, None, 60, True)], STATIONS_SCHEMA)
+    limits = spark.createDataFrame([("1", 0.1)], "station_id string, max_rate_m_h double")
+    found = checked_readings(spark.createDataFrame(rows, READINGS_SCHEMA), stations, limits)
+    flags = {}
+    for r in found.orderBy("observed_at").collect():
+        flags.setdefault(r.station_name, []).append(r.flag)
+    assert flags == {
+        "S": ["good", "spike", "spike", "spike", "good", "no_level", "good", "jump"],
+        "long": ["good"] + ["stuck"] * 13 + ["good"] * 2,
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*observed_at", plan)
+
+
 def test_repair_takes_the_latest_values_and_ends(spark, tmp_path):
     columns = "station_name string, observed_at timestamp_ntz, level_m double, rain_mm double, poll_id string, station_id string, level_row_no bigint, rain_row_no bigint"
     batch = [
