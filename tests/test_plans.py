@@ -1,5 +1,7 @@
 """Plan shape: the cell collection shuffles rows once and stays on the JVM."""
 
+import re
+
 from gaugeworks import jobs
 
 
@@ -20,6 +22,12 @@ def test_scans_read_only_needed_columns(spark, small_tables):
     assert "ReadSchema: struct<station_name:string,observed_at:timestamp_ntz,level_m:double,rain_mm:double>" in plan
 
 
+def test_cells_are_dealt_out_once_to_every_task(spark, small_tables):
+    # A number keeps adaptive execution from packing millions of well compressed rows into one task.
+    plan = plan_text(jobs.bad_number_cells(spark, small_tables))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_catalog_validation(spark):
     import pytest
 
