@@ -28,6 +28,11 @@ def test_cells_are_dealt_out_once_to_every_task(spark, small_tables):
     assert plan.count("REPARTITION_BY_NUM") == 1 and "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_parsed_pages_are_dealt_out_to_every_task(spark, small_tables):
+    plan = plan_text(jobs.station_failures(spark, small_tables))
+    assert re.search(r"hashpartitioning\(poll_id#\d+, station_id#\d+, 8\), REPARTITION_BY_NUM", plan)
+
+
 def test_catalog_validation(spark):
     import pytest
 
