@@ -33,6 +33,10 @@ def test_parsed_pages_are_dealt_out_to_every_task(spark, small_tables):
     assert re.search(r"hashpartitioning\(poll_id#\d+, station_id#\d+, 8\), REPARTITION_BY_NUM", plan)
 
 
+def test_load_summary_collects_its_batch_once(spark, small_tables):
+    assert plan_text(jobs.load_summary(spark, small_tables)).count("MapInPandas") == 1
+
+
 def test_catalog_validation(spark):
     import pytest
 
