@@ -3,7 +3,7 @@
 import pandas as pd
 
 from gaugeworks.sources import html_tables
-from gaugeworks.sources.html_parse import first_table
+from gaugeworks.sources.html_parse import _TOKENS, first_table
 
 PLAIN = "<table><tr><th>c</th><th>t</th><th>v</th></tr><tr><td>7</td><td>01/01/2024 00:00:00</td><td>1.63</td></tr></table>"
 
@@ -111,3 +111,14 @@ def test_a_batch_of_pages_is_parsed_a_few_at_a_time():
     parsed = list(html_tables._parse_batches(iter([pages]), ["page_id"], None))
     assert max(len(p) for p in parsed) == 5 * html_tables.PAGES_AT_ONCE
     assert pd.concat(parsed)["page_id"].tolist() == [k for k in range(1000) for _ in range(5)]
+
+
+def test_rows_of_bare_cells_are_read_in_one_step():
+    row = "<tr><td>7</td> <td>01/01/2024\n00:00:00</td><td>1&amp;2</td></tr>\n"
+    assert len(_TOKENS.findall(f"<table>{row * 50}</table>")) == 52
+    assert rows(f"<table>{row * 2}</table>") == (3, [["7", "01/01/2024 00:00:00", "1&2"]] * 2)
+    spanned = '<table><tr><td rowspan="2">A</td><td>t1</td></tr><tr><td>t2</td></tr></table>'
+    assert rows(spanned) == (2, [["A", "t1"], ["A", "t2"]])
+    hidden = f'<table><tr><td>1</td></tr><tr style="display:none">{row.replace("1&amp;2", "3")}</table>'
+    assert rows(hidden) == rows(hidden.replace("<td>", "<td >"))
+    assert rows(f"<div hidden><table>{row}</table></div>{PLAIN}") == rows(PLAIN)
