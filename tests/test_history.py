@@ -250,3 +250,13 @@ def test_shifted_and_drifting_sensors_stand_out_from_their_network(spark):
     found = {r.station_name: r for r in sensor_drift(spark.createDataFrame(rows, READINGS_SCHEMA), stations).collect()}
     assert {name: r.kind for name, r in found.items()} == {"S0": "shift", "S1": "drift"}
     assert found["S0"].since == (start + dt.timedelta(days=70)).date() and abs(found["S0"].shift_m - 0.5) < 0.1
+
+
+def test_storm_responses_deal_the_history_out_once(spark):
+    """Every step on single readings stays where station and day were dealt out."""
+    rows = [("A", dt.datetime(2024, 5, 1, hour), 1.0 + hour, 1.0 if hour == 3 else 0.0) for hour in range(6)]
+    found = storm_level_response(spark.createDataFrame(rows, READINGS_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not [line for line in shuffles if "observed_at" in line]
+    assert [tuple(r)[1:] for r in found.collect()] == [(rows[3][1], rows[3][1], 1.0, 4.0, 6.0, rows[5][1])]
