@@ -6,10 +6,11 @@ import struct
 from gaugeworks.operators.loading import load_new_readings, read_readings, union_batches
 from gaugeworks.operators.series import downcast_measures
 from gaugeworks.operators.stored import rewrite_readings_table
-from gaugeworks.plans import load
+from gaugeworks.plans import collect, load
 from gaugeworks.plans.collect import collect_pages, page_outcomes
+from gaugeworks.plans.run import collect_and_store_run
 from gaugeworks.sources.fetch import export_scan, land_responses
-from gaugeworks.sources.tables import EXPORT_PAGES_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
+from gaugeworks.sources.tables import EXPORT_PAGES_SCHEMA, POLL_RUNS_SCHEMA, READINGS_SCHEMA, STATIONS_SCHEMA
 from gaugeworks.streaming.ingest import start_latest_readings
 
 AT = dt.datetime(2024, 5, 1)
@@ -152,3 +153,18 @@ def test_every_request_gives_one_answer(spark, tmp_path):
     found = {r.url: (r.status, r.body, r.error) for r in landed.collect()}
     assert found.pop("d") == (None, None, "KeyError: 'd'") and found == answers
     assert landed.where("fetched_at is null").count() == 0
+
+
+def test_whole_run_parses_its_pages_once(spark, tmp_path, monkeypatch):
+    """Run, station and responses are made up."""
+    parsed = []
+    parse = collect.parse_pages
+    monkeypatch.setattr(collect, "parse_pages", lambda *args, **kwargs: parsed.append(1) or parse(*args, **kwargs))
+    body = page(("1", "1/5/2024 0:00:00", "2.5"), ("1", "1/5/2024 1:00:00", "2.6"))
+    runs = spark.createDataFrame([("p", "A", "html", AT.date(), AT)], POLL_RUNS_SCHEMA)
+    stations = spark.createDataFrame([("1", "One", None, "A", 60, True), ("2", "Two", None, "A", 60, True)], STATIONS_SCHEMA)
+    get = lambda url: (500, "", None) if url.startswith("2") else (200, body, None)
+    report = collect_and_store_run(runs, stations, "{station_id}/{metric_code}", get, f"{tmp_path}/landed", f"{tmp_path}/target")
+    assert sorted((r.station_id, r.reason, r.n_rows) for r in report.collect()) == [("1", None, 2), ("2", "fetch", 0)]
+    assert sorted(r.level_m for r in read_readings(spark, f"{tmp_path}/target").collect()) == [2.5, 2.6]
+    assert len(parsed) == 1
